@@ -27,7 +27,9 @@ def build_session(master: str | None = None, app_name: str = "drivelake",
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -50,3 +52,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, prefix: str) -> str:
     """A fresh, unique path under the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{prefix}-{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors that lack it (``addPyFile`` of a zip).
+
+    Clusters usually install the package or pass it with ``--py-files``; this covers
+    sessions started without either. Python UDFs, pandas UDFs and ``applyInPandas``
+    functions defined here are then importable on every worker.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    if spark.conf.get("spark.drivelake.shipped", "false") == "true":
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="drivelake-"), "drivelake.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("spark.drivelake.shipped", "true")
