@@ -15,6 +15,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from drivelake.functions import vectors as vec
 from drivelake.operators.similarity import blocked_search
@@ -140,7 +141,7 @@ def invalid_search_requests(search_log: DataFrame) -> DataFrame:
     return search_log.select("request_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_query_text(q: pd.Series) -> pd.Series:
     """NFKC, lower case, trimmed, runs of white space collapsed to one space."""
     def one(s):

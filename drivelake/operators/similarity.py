@@ -28,10 +28,8 @@ ITEM_BLOCK = 4096
 
 
 def _matrix(series: pd.Series, dim: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Stack vectors into a float64 matrix of unit rows; second value marks usable rows."""
+    """Stack vectors into a float64 matrix; second value marks rows of the right width."""
     n = len(series)
-    if n == 0:
-        return np.zeros((0, dim or 0)), np.zeros(0, dtype=bool)
     width = dim
     if width is None:
         width = max((len(v) for v in series if v is not None), default=0)
@@ -41,16 +39,39 @@ def _matrix(series: pd.Series, dim: int | None) -> tuple[np.ndarray, np.ndarray]
         if v is not None and len(v) == width:
             out[i] = np.asarray(v, dtype=np.float64)
             ok[i] = True
-    norms = np.linalg.norm(out, axis=1)
-    ok &= norms > 0
-    out[ok] /= norms[ok, None]
     return out, ok
 
 
+def _seq_dot(rows: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Dot products summed left to right over the dimensions, as SQL engines do.
+
+    Equal inputs always give equal results, so exact ties stay ties.
+    """
+    acc = np.zeros(rows.shape[0])
+    for j in range(rows.shape[1]):
+        acc += rows[:, j] * v[j]
+    return acc
+
+
+def _seq_norms(m: np.ndarray) -> np.ndarray:
+    acc = np.zeros(m.shape[0])
+    for j in range(m.shape[1]):
+        acc += m[:, j] * m[:, j]
+    return np.sqrt(acc)
+
+
+#: Candidates within this distance of the k-th best approximate score are rescored.
+_MARGIN = 1e-9
+
+
 def _cell_top_k(queries: pd.DataFrame, items: pd.DataFrame, q_id: list[str], i_cols: list[str],
                 tie: list[str], k_col: str | None, k: int, exclude_same: list[tuple[str, str]],
                 threshold: float | None) -> pd.DataFrame:
-    """Best items per query within one cell (or all items at or above ``threshold``)."""
+    """Best items per query within one cell (or all items at or above ``threshold``).
+
+    A BLAS product of unit rows finds candidates; candidates are rescored with
+    left-to-right sums so reported similarities and tie order are exact and repeatable.
+    """
     out_cols = [*q_id, *i_cols, "similarity"]
     empty = pd.concat([queries[q_id].iloc[0:0].reset_index(drop=True),
                        items[i_cols].iloc[0:0].reset_index(drop=True)], axis=1)
@@ -59,35 +80,52 @@ def _cell_top_k(queries: pd.DataFrame, items: pd.DataFrame, q_id: list[str], i_c
         return empty
     items = items.sort_values(tie, kind="stable").reset_index(drop=True)
     qm, qok = _matrix(queries["_qvec"], None)
-    im, iok = _matrix(items["_ivec"], qm.shape[1] if len(qm) else None)
-    if qm.shape[1] != im.shape[1] and len(qm) and len(im):
-        raise ValueError(f"vector width mismatch: {qm.shape[1]} vs {im.shape[1]}")
-    sims = qm @ im.T
-    valid = np.outer(qok, iok)
-    excluded = np.zeros(valid.shape, dtype=bool)
+    im, iok = _matrix(items["_ivec"], qm.shape[1])
+    wrong = [len(v) for v in items["_ivec"] if v is not None and len(v) != qm.shape[1]]
+    if wrong and qok.any():
+        raise ValueError(f"vector width mismatch: {qm.shape[1]} vs {wrong[0]}")
+    qn, inorm = _seq_norms(qm), _seq_norms(im)
+    qok &= qn > 0
+    iok &= inorm > 0
+    qu = np.where(qok[:, None], qm / np.where(qn > 0, qn, 1.0)[:, None], 0.0)
+    iu = np.where(iok[:, None], im / np.where(inorm > 0, inorm, 1.0)[:, None], 0.0)
+    approx = qu @ iu.T
+    excluded = np.zeros(approx.shape, dtype=bool)
     if exclude_same:
         excluded[:] = True
         for qc, ic in exclude_same:
             excluded &= queries[qc].to_numpy()[:, None] == items[ic].to_numpy()[None, :]
+    idx = np.arange(len(items))
     pieces = []
     for r in range(len(queries)):
         allowed = ~excluded[r]
-        s = np.where(valid[r], sims[r], np.nan)
+        scored = allowed & iok if qok[r] else np.zeros(len(items), dtype=bool)
         if threshold is not None:
-            pick = np.nonzero(allowed & valid[r] & (s >= threshold))[0]
+            cand = idx[scored & (approx[r] >= threshold - _MARGIN)]
         else:
             kk = int(queries[k_col].iloc[r]) if k_col else k
-            key = np.where(np.isnan(s), np.inf, -s)
-            key = np.where(allowed, key, np.nan)
-            order = np.argsort(key, kind="stable")
-            order = order[~np.isnan(key[order])][:kk]
-            pick = order
+            ranked_pool = idx[scored]
+            if len(ranked_pool) > kk:
+                kth = np.partition(approx[r][ranked_pool], len(ranked_pool) - kk)[len(ranked_pool) - kk]
+                cand = ranked_pool[approx[r][ranked_pool] >= kth - _MARGIN]
+            else:
+                cand = ranked_pool
+            unscored = idx[allowed & ~scored][:max(0, kk - len(cand))]
+        exact = _seq_dot(im[cand], qm[r]) / (inorm[cand] * qn[r]) if len(cand) else np.zeros(0)
+        if threshold is not None:
+            keep = exact >= threshold
+            pick, sims = cand[keep], exact[keep]
+        else:
+            order = np.lexsort((cand, -exact))[:kk]
+            pick, sims = cand[order], exact[order]
+            if len(pick) < kk and len(unscored):
+                pick = np.concatenate([pick, unscored])
+                sims = np.concatenate([sims, np.full(len(unscored), np.nan)])
         if len(pick) == 0:
             continue
         part = items.iloc[pick][i_cols].reset_index(drop=True)
-        sim = s[pick]
-        part["similarity"] = np.where(np.isnan(sim), None, sim)
-        for c in q_id:
+        part["similarity"] = np.where(np.isnan(sims), None, sims)
+        for c in reversed(q_id):
             part.insert(0, c, queries[c].iloc[r])
         pieces.append(part[out_cols])
     if not pieces:
