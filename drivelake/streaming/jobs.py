@@ -1,8 +1,8 @@
 """Runnable streaming jobs: source folders in, sink tables out.
 
-Each job runs its query over the data available now (``availableNow``), which is how a
-scheduled incremental job runs; rerun on the same checkpoint folder it picks up only new
-files. Jobs return the sink read back as a batch DataFrame.
+Each job runs its query until the data available now is processed, then stops, which is
+how a scheduled incremental job runs; rerun on the same checkpoint folder it picks up only
+new files. Jobs return the sink read back as a batch DataFrame.
 """
 
 from __future__ import annotations

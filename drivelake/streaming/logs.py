@@ -44,23 +44,47 @@ def with_event_time(df: DataFrame, lateness: str = LATENESS) -> DataFrame:
     return df.withColumn(EVENT, event_time("ts")).withWatermark(EVENT, lateness)
 
 
+def known_vehicle() -> F.Column:
+    """Keep rows with a vehicle, evaluated above the watermark.
+
+    Catalyst pushes filters that do not name the event-time column below the watermark;
+    a row dropped there would not move the watermark. Naming the event time keeps this
+    filter above it, so rows without a vehicle (heartbeats among them) still advance
+    event time while being left out of every result.
+    """
+    return F.when(F.col(EVENT).isNotNull(), F.col("vehicle_id").isNotNull())
+
+
+def drain(query) -> None:
+    """Let a started query process everything available, then stop it.
+
+    Unlike an ``availableNow`` trigger this also runs the batches without new data that
+    evict state once the watermark has moved, so windows closed by the last rows are
+    emitted before the stop. Errors of the query are raised here.
+    """
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def run_append(df: DataFrame, sink: str, checkpoint: str) -> None:
     """Run ``df`` over all data available now into a Parquet sink, then stop.
 
     The file sink commits each batch exactly once through its log, so a restart on the
     same checkpoint continues where the last committed batch ended.
     """
-    q = (df.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
-    q.awaitTermination()
+    drain(df.writeStream.format("parquet").outputMode("append")
+          .option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start(sink))
 
 
 def run_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                 output_mode: str = "append") -> None:
     """Run ``df`` over all data available now, handing each micro-batch to ``handle``."""
-    q = (df.writeStream.outputMode(output_mode).foreachBatch(handle)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    drain(df.writeStream.outputMode(output_mode).foreachBatch(handle)
+          .option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start())
 
 
 def dedup_stream(log: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -76,7 +100,7 @@ def dedup_stream(log: DataFrame, lateness: str = LATENESS) -> DataFrame:
 def signal_minute_stats(can: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Per vehicle, exact signal name and epoch-aligned minute: rows, mean, max, min."""
     v = nan_to_null("value")
-    agg = (with_event_time(can, lateness).where(F.col("vehicle_id").isNotNull())
+    agg = (with_event_time(can, lateness).where(known_vehicle())
            .groupBy(F.window(EVENT, MINUTE), "vehicle_id", "signal")
            .agg(F.count(F.lit(1)).alias("n_rows"), F.avg(v).alias("mean"), F.max(v).alias("max"),
                 F.min(v).alias("min")))
@@ -87,7 +111,7 @@ def signal_minute_stats(can: DataFrame, lateness: str = LATENESS) -> DataFrame:
 def gps_minute_features(gps: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Per vehicle and minute: fixes, mean speed and position ranges."""
     speed, lat, lon = nan_to_null("speed"), nan_to_null("lat"), nan_to_null("lon")
-    agg = (with_event_time(gps, lateness).where(F.col("vehicle_id").isNotNull())
+    agg = (with_event_time(gps, lateness).where(known_vehicle())
            .groupBy(F.window(EVENT, MINUTE), "vehicle_id")
            .agg(F.count(F.lit(1)).alias("n_fixes"), F.avg(speed).alias("speed_mean"),
                 (F.max(lat) - F.min(lat)).alias("lat_range"), (F.max(lon) - F.min(lon)).alias("lon_range")))
@@ -107,7 +131,7 @@ def window_segments(gps: DataFrame, can: DataFrame, lateness: str = LATENESS) ->
                    F.col("speed").alias("value"))
     c = can.select("ts", "vehicle_id", F.lit("can").alias("src"), "signal", "value")
     v = nan_to_null("value")
-    per_signal = (with_event_time(g.unionByName(c), lateness).where(F.col("vehicle_id").isNotNull())
+    per_signal = (with_event_time(g.unionByName(c), lateness).where(known_vehicle())
                   .groupBy(F.window(EVENT, MINUTE), "vehicle_id", "src", "signal")
                   .agg(F.count(F.lit(1)).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
                        F.max(v).alias("max"), F.min(v).alias("min")))

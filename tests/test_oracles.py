@@ -8,7 +8,7 @@ from drivelake.operators import ingest
 from drivelake.oracles import ORACLE_SQL
 from drivelake.sources.warehouse import Warehouse
 
-IN_PLACE = {"ingest_can_csv", "ingest_gps_csv"}
+IN_PLACE = {"loaded_can_readings": "can", "loaded_gps_fixes": "gps"}
 NAMES = sorted(ORACLE_SQL)
 
 
@@ -16,7 +16,7 @@ def _run(spark, name, folder, tmp_path):
     if name in IN_PLACE:
         src = Warehouse(spark, folder)
         wh = Warehouse(spark, str(tmp_path / "wh"))
-        kind = "can" if name == "ingest_can_csv" else "gps"
+        kind = IN_PLACE[name]
         for t in ("recordings", f"{kind}_csv_lines", f"{kind}_log"):
             src.read(t).write.parquet(wh.path(t))
         fn = ingest.ingest_can_csv if kind == "can" else ingest.ingest_gps_csv
