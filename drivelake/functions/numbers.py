@@ -1,10 +1,10 @@
-"""Numeric column helpers: NaN handling, exact means and fixed-decimal text.
+"""Numeric column helpers: NaN handling and fixed-decimal text.
 
-``format_string('%.2f')`` rounds the shortest decimal form of a double half up, so
-0.125 prints as 0.13 and 2.675 as 2.68. Segment descriptions need the exact binary value
-rounded with ties to even (0.12 and 2.67). :func:`format_fixed` does that with column
-arithmetic: Dekker's error-free product (1971) gives the rounding error of ``x * 10^d``,
-which decides the rare cases where the rounded product lands exactly on a half.
+``format_string('%.2f')`` rounds the shortest decimal form of a double half up, so 0.125
+prints as 0.13 and 2.675 as 2.68. Segment descriptions need the exact binary value rounded
+with ties to even (0.12 and 2.67), as C ``printf`` and Python's ``format`` do.
+``format_number`` formats through ``java.text.DecimalFormat``, which rounds the exact
+binary value half-even; :func:`format_fixed` uses it without grouping separators.
 """
 
 from __future__ import annotations
@@ -12,11 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Veltkamp splitting constant for doubles, 2^27 + 1.
-_SPLITTER = 134217729.0
-#: Above this magnitude every double is an integer.
-_INTEGRAL = 2.0 ** 52
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -38,33 +33,11 @@ def format_fixed(value: Column | str, places: int) -> Column:
     """Text of ``value`` with ``places`` decimals, rounding the exact binary value.
 
     Exact ties go to the even digit. NULL and NaN print ``nan``, infinities ``inf`` and
-    ``-inf``, and the sign of negative values (including -0.0) is kept, as C ``printf``
-    and Python's ``format`` do.
+    ``-inf``, and the sign of negative values (including -0.0) is kept.
     """
     x = _col(value).cast("double")
-    scale = float(10 ** places)
-    ax = F.abs(x)
-    p = ax * F.lit(scale)
-    # Dekker split of ax into hi + lo with 26-bit halves; scale fits in 27 bits, so
-    # hi * scale and lo * scale are exact and err is the exact error of p.
-    c = ax * F.lit(_SPLITTER)
-    hi = c - (c - ax)
-    lo = ax - hi
-    err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
-    frac = F.pmod(p, F.lit(1.0))
-    tie = frac == F.lit(0.5)
-    n = (F.when(p >= F.lit(_INTEGRAL), p)
-         .when(tie & (err > 0), p + F.lit(0.5))
-         .when(tie & (err < 0), p - F.lit(0.5))
-         .otherwise(F.rint(p)))
-    rem = F.pmod(n, F.lit(scale))
-    whole = (n - rem) / F.lit(scale)
-    body = F.format_string("%.0f", whole)
-    if places > 0:
-        body = F.concat(body, F.lit("."), F.lpad(rem.cast("long").cast("string"), places, "0"))
-    negative = (x < 0) | ((x == 0) & F.startswith(x.cast("string"), F.lit("-")))
-    signed = F.when(negative, F.concat(F.lit("-"), body)).otherwise(body)
+    text = F.regexp_replace(F.format_number(x, places), ",", "")
     return (F.when(x.isNull() | F.isnan(x), F.lit("nan"))
             .when(x == F.lit(float("inf")), F.lit("inf"))
             .when(x == F.lit(float("-inf")), F.lit("-inf"))
-            .otherwise(signed))
+            .otherwise(text))

@@ -16,6 +16,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -68,10 +69,17 @@ def train_lists(items: DataFrame, vec_col: str, n_lists: int | None = None, seed
     bounded model (``n_lists`` rows), so they are shipped to the tasks.
     """
     usable = items.where(F.col(vec_col).isNotNull() & ~vec.is_zero_vector(vec_col))
+    distinct = usable.select(vec_col).distinct().count()
     if n_lists is None:
-        n_lists = max(1, int(round(math.sqrt(usable.count()))))
-    feats = usable.select(array_to_vector(_unit(vec_col)).alias("features"))
-    model = KMeans(k=n_lists, seed=seed, maxIter=max_iter, initMode="k-means||").fit(feats)
+        n_lists = int(round(math.sqrt(distinct)))
+    # k-means cannot place more centres than there are distinct points.
+    n_lists = max(1, min(n_lists, distinct))
+    # k-means scans its input once per iteration: keep it materialised for the fit.
+    feats = usable.select(array_to_vector(_unit(vec_col)).alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=n_lists, seed=seed, maxIter=max_iter, initMode="k-means||").fit(feats)
+    finally:
+        feats.unpersist()
     centres = np.array(model.clusterCenters(), dtype=np.float64)
     norms = np.linalg.norm(centres, axis=1)
     norms[norms == 0] = 1.0
@@ -193,9 +201,10 @@ def segment_kmeans(index: DataFrame, k: int = 8, seed: int = 7, max_iter: int =
     ``cluster`` and ``similarity`` (cosine to its cluster centre).
     """
     items = search.segment_items(index)
-    feats = items.withColumn("features", array_to_vector(_unit("vector")))
-    n = items.count()
-    k = max(1, min(k, n)) if n else 1
+    feats = items.withColumn("features", array_to_vector(_unit("vector"))).persist(StorageLevel.MEMORY_AND_DISK)
+    distinct = feats.select("vector").distinct().count()
+    # k-means cannot place more centres than there are distinct points.
+    k = max(1, min(k, distinct))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, initMode="k-means||",
                    predictionCol="cluster").fit(feats)
     centres = np.array(model.clusterCenters(), dtype=np.float64)
