@@ -18,8 +18,17 @@ def _col(c: Column | str) -> Column:
 
 
 def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 of a ``timestamp_ntz`` column (long)."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(ts))
+    """Microseconds since 1970-01-01 of a ``timestamp_ntz`` column (long).
+
+    Built from the value's own fields (day number, hour, minute, seconds with fraction).
+    ``timestamp_diff`` would pass through the session time zone and shift values that
+    fall in a daylight-saving gap.
+    """
+    t = _col(ts)
+    return (F.unix_date(F.to_date(t)).cast("long") * F.lit(86_400_000_000)
+            + F.hour(t).cast("long") * F.lit(3_600_000_000)
+            + F.minute(t).cast("long") * F.lit(60_000_000)
+            + (F.date_part(F.lit("SECOND"), t) * F.lit(MICROS_PER_SECOND)).cast("long"))
 
 
 def epoch_seconds(ts: Column | str) -> Column:

@@ -217,7 +217,7 @@ def recording_overlaps(recordings: DataFrame, can_lines: DataFrame, gps_lines: D
     return pairs.select(F.col("a.recording_id").alias("recording_id_a"),
                         F.col("b.recording_id").alias("recording_id_b"),
                         F.col("a.vehicle_id").alias("vehicle_id"), F.col("a.kind").alias("kind"),
-                        (F.timestamp_diff("MICROSECOND", lo, hi) / F.lit(1_000_000.0)).alias("overlap_s"))
+                        ((epoch_micros(hi) - epoch_micros(lo)) / F.lit(1_000_000.0)).alias("overlap_s"))
 
 
 def _bucket(ts: Column, micros: int) -> Column:

@@ -74,7 +74,7 @@ def gps_coverage_gaps(gps: DataFrame, threshold_s: float = 10.0) -> DataFrame:
     fixes = gps.where(F.col("vehicle_id").isNotNull()).select("vehicle_id", "ts").distinct()
     hour = F.date_trunc("hour", F.col("ts"))
     pairs = sequences.consecutive_pairs(fixes, ["vehicle_id"], "ts", hour)
-    gap = F.timestamp_diff("MICROSECOND", F.col("prev"), F.col("next")) / F.lit(1_000_000.0)
+    gap = (epoch_micros("next") - epoch_micros("prev")) / F.lit(1_000_000.0)
     return (pairs.select("vehicle_id", F.col("prev").alias("gap_start"), F.col("next").alias("gap_end"),
                          gap.alias("gap_s"))
             .where(F.col("gap_s") > F.lit(float(threshold_s))))
