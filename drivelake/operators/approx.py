@@ -86,76 +86,148 @@ def train_lists(items: DataFrame, vec_col: str, n_lists: int | None = None, seed
     return centres / norms[:, None]
 
 
-def _nearest_lists(df: DataFrame, vec_col: str, centres: np.ndarray, n_probe: int, out: str) -> DataFrame:
-    """Add ``out``: ids of the ``n_probe`` nearest centres (empty for unusable vectors)."""
+def _assign(df: DataFrame, vec_col: str, centres: np.ndarray) -> DataFrame:
+    """Add ``_list`` (nearest centre) and ``_cos`` (cosine to it); unusable vectors dropped."""
     bc = df.sparkSession.sparkContext.broadcast(centres)
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def nearest(vs: pd.Series) -> pd.Series:
+    @F.pandas_udf(T.StructType([T.StructField("list", T.IntegerType()), T.StructField("cos", T.DoubleType())]))
+    def nearest(vs: pd.Series) -> pd.DataFrame:
         c = bc.value
-        res = []
+        lists, coss = [], []
         for v in vs:
-            if v is None:
-                res.append([])
+            x = None if v is None else np.asarray(v, dtype=np.float64)
+            nx = 0.0 if x is None or len(x) != c.shape[1] else np.linalg.norm(x)
+            if nx == 0:
+                lists.append(None)
+                coss.append(None)
                 continue
-            x = np.asarray(v, dtype=np.float64)
-            nx = np.linalg.norm(x)
-            if nx == 0 or len(x) != c.shape[1]:
+            sims = c @ (x / nx)
+            best = int(np.argmax(sims))
+            lists.append(best)
+            coss.append(float(sims[best]))
+        return pd.DataFrame({"list": pd.array(lists, dtype="Int32"), "cos": pd.array(coss, dtype="Float64")})
+
+    placed = df.withColumn("_a", nearest(F.col(vec_col)))
+    return (placed.where(F.col("_a.list").isNotNull())
+            .withColumn("_list", F.col("_a.list")).withColumn("_cos", F.col("_a.cos")).drop("_a"))
+
+
+def _visits(df: DataFrame, vec_col: str, centres: np.ndarray, radius: np.ndarray, counts: np.ndarray,
+            n_probe: int, k: F.Column | None, floor: F.Column | None, skip: F.Column | None) -> DataFrame:
+    """Add ``_lists``: the lists a query must visit.
+
+    Without ``floor``: the ``n_probe`` nearest lists, extended nearest-first until they
+    hold ``ITEMS_PER_RESULT * k`` rows. With ``floor``: every list (outside ``skip``) that
+    may hold a row with cosine >= ``floor``. A list whose centre is at angle ``a`` from the
+    query and whose rows lie within angle ``r`` of the centre can hold no row with cosine
+    above ``cos(max(0, a - r))``.
+    """
+    bc = df.sparkSession.sparkContext.broadcast((centres, radius, counts))
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def visit(vs: pd.Series, ks: pd.Series, floors: pd.Series, skips: pd.Series) -> pd.Series:
+        c, r, n = bc.value
+        res = []
+        for v, kk, fl, sk in zip(vs, ks, floors, skips):
+            x = None if v is None else np.asarray(v, dtype=np.float64)
+            nx = 0.0 if x is None or len(x) != c.shape[1] else np.linalg.norm(x)
+            if nx == 0:
                 res.append([])
                 continue
-            sims = c @ (x / nx)
-            res.append([int(i) for i in np.argsort(-sims, kind="stable")[:n_probe]])
+            sims = np.clip(c @ (x / nx), -1.0, 1.0)
+            if fl is None or pd.isna(fl):
+                order = np.argsort(-sims, kind="stable")
+                take = n_probe
+                if kk is not None and not pd.isna(kk):
+                    covered = np.cumsum(n[order])
+                    take = max(take, int(np.searchsorted(covered, ITEMS_PER_RESULT * int(kk))) + 1)
+                res.append([int(i) for i in order[:take]])
+                continue
+            bound = np.cos(np.maximum(0.0, np.arccos(sims) - r))
+            done = set() if sk is None else {int(i) for i in sk}
+            res.append([int(i) for i in np.nonzero(bound >= float(fl) - _SLACK)[0] if int(i) not in done])
         return pd.Series(res)
 
-    return df.withColumn(out, nearest(F.col(vec_col)))
+    none = F.lit(None)
+    return df.withColumn("_lists", visit(F.col(vec_col), (k if k is not None else none).cast("int"),
+                                         (floor if floor is not None else none).cast("double"),
+                                         skip if skip is not None else none.cast("array<int>")))
+
+
+#: A request first visits lists holding at least this many rows per requested result.
+ITEMS_PER_RESULT = 4
+#: Rounding allowance when comparing a list's bound with a score.
+_SLACK = 1e-9
 
 
 def ivf_search(queries: DataFrame, items: DataFrame, q_id: list[str], q_vec: str, i_cols: list[str],
                i_vec: str, tie: list[str], k_col: str | None = None, k: int = 5,
                threshold: float | None = None, exclude_same=(), n_lists: int | None = None,
                n_probe: int | None = None, seed: int = 7) -> DataFrame:
-    """Approximate :func:`drivelake.operators.similarity.blocked_search` through an IVF index."""
+    """:func:`drivelake.operators.similarity.blocked_search` through an IVF index.
+
+    Top-k runs in two rounds: the nearest lists give a first top-k per query, whose k-th
+    score then rules out every list that cannot beat it; only the remaining lists are
+    visited in the second round. Threshold search visits just the lists that can hold a
+    row at or above the threshold. Rows without a usable vector are left out.
+    """
     centres = train_lists(items, i_vec, n_lists, seed)
     n_lists = centres.shape[0]
     if n_probe is None:
         n_probe = max(1, int(math.ceil(n_lists / 4)))
-    placed = _nearest_lists(items.select(*i_cols, i_vec), i_vec, centres, 1, "_lists")
-    placed = placed.where(F.size("_lists") > 0).withColumn("_list", F.col("_lists")[0]).drop("_lists")
-    sizes = placed.groupBy("_list").agg(F.count(F.lit(1)).alias("_n"))
-    subs = sizes.select("_list", F.greatest(F.lit(1), F.ceil(F.col("_n") / ITEM_BLOCK)).cast("int").alias("_subs"))
-    subs = F.broadcast(subs)  # one row per list: n_lists rows, a fixed bound
-    placed = (placed.join(subs, "_list")
-              .withColumn("_sub", F.pmod(F.xxhash64(*i_cols), F.col("_subs"))).drop("_subs"))
-    n_q = queries.count()
-    qb = max(1, math.ceil(n_q * n_probe / max(1, n_lists) / QUERY_BLOCK))
-    q_keep = list(dict.fromkeys([*q_id, *([k_col] if k_col else []), *[a for a, _ in exclude_same]]))
-    probes = _nearest_lists(queries.select(*q_keep, q_vec), q_vec, centres, n_probe, "_lists")
-    probes = (probes.withColumn("_list", F.explode("_lists")).drop("_lists")
-              .join(subs, "_list")
-              .withColumn("_sub", F.explode(F.sequence(F.lit(0), F.col("_subs") - 1))).drop("_subs")
-              .withColumn("_qb", F.pmod(F.xxhash64(*q_id), F.lit(qb)))
-              .withColumnRenamed(q_vec, "_qvec"))
-    placed = (placed.withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
+    placed = _assign(items.select(*i_cols, i_vec), i_vec, centres)
+    stats = placed.groupBy("_list").agg(F.count(F.lit(1)).alias("_n"), F.min("_cos").alias("_min_cos"))
+    # n_lists rows: list sizes and radii steer which lists each query visits.
+    counts, radius = np.zeros(n_lists), np.zeros(n_lists)
+    for row in stats.collect():
+        counts[row["_list"]] = row["_n"]
+        # A small allowance keeps the radius safe against rounding in the cosines.
+        radius[row["_list"]] = math.acos(max(-1.0, min(1.0, row["_min_cos"]))) + 1e-6
+    subs = F.broadcast(stats.select(  # one row per list: n_lists rows, a fixed bound
+        "_list", F.greatest(F.lit(1), F.ceil(F.col("_n") / ITEM_BLOCK)).cast("int").alias("_subs")))
+    placed = placed.join(subs, "_list").withColumn("_sub", F.pmod(F.xxhash64(*i_cols), F.col("_subs")).cast("int"))
+    qb = max(1, math.ceil(queries.count() / QUERY_BLOCK))
+    # Cogroup keys (_list, _sub, _qb) are ints on both sides, so equal keys hash alike.
+    placed = (placed.drop("_subs", "_cos").withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
               .withColumnRenamed(i_vec, "_ivec"))
+    q_keep = list(dict.fromkeys([*q_id, *([k_col] if k_col else []), *[a for a, _ in exclude_same]]))
     q_fields = {f.name: f for f in queries.schema.fields}
     i_fields = {f.name: f for f in items.schema.fields}
     schema = T.StructType([*[q_fields[c] for c in q_id], *[i_fields[c] for c in i_cols],
                            T.StructField("similarity", T.DoubleType())])
     excl = list(exclude_same)
+    keys = ["_list", "_sub", "_qb"]
 
     def cell(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
         return _cell_top_k(qpdf, ipdf, q_id, i_cols, tie, k_col, k, excl, threshold)
 
-    keys = ["_list", "_sub", "_qb"]
-    cand = probes.groupBy(*keys).cogroup(placed.groupBy(*keys)).applyInPandas(cell, schema=schema)
+    def search_lists(visiting: DataFrame) -> DataFrame:
+        probes = (visiting.withColumn("_list", F.explode("_lists")).drop("_lists")
+                  .join(subs, "_list")
+                  .withColumn("_sub", F.explode(F.sequence(F.lit(0), F.col("_subs") - 1))).drop("_subs")
+                  .withColumn("_qb", F.pmod(F.xxhash64(*q_id), F.lit(qb)).cast("int"))
+                  .withColumnRenamed(q_vec, "_qvec"))
+        return probes.groupBy(*keys).cogroup(placed.groupBy(*keys)).applyInPandas(cell, schema=schema)
+
+    base = queries.select(*q_keep, q_vec)
     if threshold is not None:
-        return cand
+        return search_lists(_visits(base, q_vec, centres, radius, counts, n_probe, None, F.lit(threshold), None))
+    want = F.col(k_col) if k_col else F.lit(k)
     order = Window.partitionBy(*q_id).orderBy(F.desc_nulls_last("similarity"), *[F.asc_nulls_last(c) for c in tie])
-    ranked = cand.withColumn("rank", F.row_number().over(order).cast("int"))
-    if k_col:
-        limits = queries.select(*q_id, F.col(k_col).alias("_k"))
+
+    def top(cand: DataFrame) -> DataFrame:
+        ranked = cand.withColumn("rank", F.row_number().over(order).cast("int"))
+        limits = base.select(*q_id, want.alias("_k"))
         return ranked.join(limits, q_id).where(F.col("rank") <= F.col("_k")).drop("_k")
-    return ranked.where(F.col("rank") <= k)
+
+    first_lists = _visits(base, q_vec, centres, radius, counts, n_probe, want, None, None)
+    first = top(search_lists(first_lists))
+    kth = first.groupBy(*q_id).agg(F.count(F.lit(1)).alias("_got"), F.min("similarity").alias("_kth"))
+    second = (first_lists.withColumnRenamed("_lists", "_done").join(kth, q_id, "left")
+              .withColumn("_floor", F.when(F.col("_got") >= want, F.col("_kth")).otherwise(F.lit(-2.0))))
+    second = _visits(second, q_vec, centres, radius, counts, n_probe, None, F.col("_floor"), F.col("_done"))
+    second = second.drop("_done", "_got", "_kth", "_floor")
+    return top(first.drop("rank").unionByName(search_lists(second)))
 
 
 def approx_vector_top_k(search_log: DataFrame, index: DataFrame, n_lists: int | None = None,
@@ -173,7 +245,7 @@ def approx_near_duplicate_segments(index: DataFrame, threshold: float = 0.95, n_
     """Pairs of different segments whose vectors have cosine >= ``threshold`` (IVF search).
 
     Every returned pair's similarity is exact, so no pair below the threshold appears;
-    a pair is missed only when neither segment probes the other's cluster.
+    lists are skipped only when their radius proves they hold no such pair.
     """
     items = search.segment_items(index)
     nbrs = items.select(F.col("vehicle_id").alias("nb_vehicle_id"), F.col("chunk_id").alias("nb_chunk_id"),

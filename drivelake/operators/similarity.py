@@ -153,10 +153,10 @@ def blocked_search(queries: DataFrame, items: DataFrame, q_id: Sequence[str], q_
     qb, ib = _blocks(n_q, QUERY_BLOCK), _blocks(n_i, ITEM_BLOCK)
     q_keep = list(dict.fromkeys([*q_id, *([k_col] if k_col else []), *[qc for qc, _ in exclude_same]]))
     q = (queries.select(*q_keep, F.col(q_vec).alias("_qvec"))
-         .withColumn("_qb", F.pmod(F.xxhash64(*q_id), F.lit(qb)))
+         .withColumn("_qb", F.pmod(F.xxhash64(*q_id), F.lit(qb)).cast("int"))
          .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)))))
     i = (items.select(*i_cols, F.col(i_vec).alias("_ivec"))
-         .withColumn("_ib", F.pmod(F.xxhash64(*i_cols), F.lit(ib)))
+         .withColumn("_ib", F.pmod(F.xxhash64(*i_cols), F.lit(ib)).cast("int"))
          .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))))
     q_fields = {f.name: f for f in queries.schema.fields}
     i_fields = {f.name: f for f in items.schema.fields}
@@ -167,6 +167,8 @@ def blocked_search(queries: DataFrame, items: DataFrame, q_id: Sequence[str], q_
     def cell(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
         return _cell_top_k(qpdf, ipdf, q_id, i_cols, tie, k_col, k, excl, threshold)
 
+    # Both sides carry int block keys: cogroup matches groups by hashing the key values,
+    # so the key types must agree.
     cand = (q.groupBy("_qb", "_ib").cogroup(i.groupBy("_qb", "_ib"))
             .applyInPandas(cell, schema=schema))
     if threshold is not None:
