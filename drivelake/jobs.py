@@ -107,6 +107,16 @@ def pivot_signal_stats(spark: SparkSession, root: str) -> DataFrame:
     return signals.pivot_signal_stats(w.read("gps_log"), w.read("can_log"))
 
 
+def signal_minute_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per-minute CAN statistics per vehicle and signal (batch)."""
+    return signals.signal_minute_rollup(_wh(spark, root).read("can_log"))
+
+
+def segment_heading_change(spark: SparkSession, root: str) -> DataFrame:
+    """Turn intensity of every segment: total absolute heading change."""
+    return segments.segment_heading_change(_wh(spark, root).read("gps_log"))
+
+
 def build_segments(spark: SparkSession, root: str) -> DataFrame:
     """Segments of every vehicle, written as one dataset and read back."""
     w = _wh(spark, root)

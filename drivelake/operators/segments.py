@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivelake import schemas
+from drivelake.functions.numbers import nan_to_null
 from drivelake.operators import signals as sig
 from drivelake.operators import windows as win
 
@@ -85,3 +86,26 @@ def write_segments(df: DataFrame, path: str, keys: Sequence[str] = ("vehicle_id"
     (df.repartitionByRange(*keys, "chunk_file")
        .sortWithinPartitions(*keys, "chunk_file", "ts")
        .write.mode("overwrite").parquet(path))
+
+
+def segment_heading_change(gps: DataFrame, length: int = win.WINDOW_SECONDS,
+                           keys: Sequence[str] = win.DEFAULT_KEYS) -> DataFrame:
+    """Per kept window: total absolute heading change between consecutive fixes.
+
+    A turn-intensity feature: each step is the smaller arc between two headings, so
+    359 to 1 degrees counts 2. Fixes are ordered by time (ties by heading); fixes without
+    a heading are skipped. The ordering window is one segment, so its size is bounded by
+    the segment length and the logger rate.
+    """
+    windows, rows, _, k = win.kept_windows(gps, length, keys)
+    h = nan_to_null("heading")
+    steps = rows.where(h.isNotNull()).select(*k, "window_idx", "ts", h.alias("h"))
+    order = Window.partitionBy(*k, "window_idx").orderBy("ts", "h")
+    diff = F.abs(F.col("h") - F.lag("h").over(order))
+    arc = F.least(F.pmod(diff, F.lit(360.0)), F.lit(360.0) - F.pmod(diff, F.lit(360.0)))
+    turns = (steps.withColumn("_arc", arc).groupBy(*k, "window_idx")
+             .agg(F.sum("_arc").alias("heading_change"), F.count(F.lit(1)).alias("n_headings")))
+    out = windows.join(turns, [*k, "window_idx"], "left")
+    return out.select(*[c for c in k if c != win.POOL_KEY], "chunk_id", "window_start",
+                      F.coalesce("n_headings", F.lit(0)).alias("n_headings"),
+                      F.coalesce("heading_change", F.lit(0.0)).alias("heading_change"))
