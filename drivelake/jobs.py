@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from drivelake.operators import (approx, encoders, ingest, logs, quality, search, segments, signals, stored,
                                  windows)
-from drivelake.plans import index as index_plan
 from drivelake.session import scratch_path
 from drivelake.sources.warehouse import Warehouse
 
@@ -242,14 +241,6 @@ def index_staleness(spark: SparkSession, root: str) -> DataFrame:
     return stored.index_staleness(w.read("segment_rows"), w.read("segment_index"))
 
 
-def build_segment_index(spark: SparkSession, root: str) -> DataFrame:
-    """Index rows for the stored segments, written to a fresh index table and read back."""
-    w = _wh(spark, root)
-    out = Warehouse(spark, scratch_path(spark, "index"))
-    out.replace("segment_index", index_plan.index_rows(w.read("segment_rows"), encoders.default_encoder(spark)))
-    return out.read("segment_index")
-
-
 def embed_segment_texts(spark: SparkSession, root: str) -> DataFrame:
     return encoders.embed_segment_texts(_wh(spark, root).read("segment_index"), encoders.default_encoder(spark))
 

@@ -225,12 +225,6 @@ def _bucket(ts: Column, micros: int) -> Column:
     return ((m - F.pmod(m, F.lit(micros))) / F.lit(micros)).cast("long")
 
 
-def _check_any(recordings: DataFrame, kind: str | None = None) -> None:
-    pool = recordings if kind is None else _of_kind(recordings, kind)
-    if pool.isEmpty():
-        raise FileNotFoundError(f"no {kind or ''} recordings to load".replace("  ", " "))
-
-
 def ingest_can_csv(recordings: DataFrame, lines: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, int | None, DataFrame]:
     """Replace ``can_log`` with the readings of all accepted CAN recordings.
 
@@ -253,15 +247,15 @@ def ingest_gps_csv(recordings: DataFrame, lines: DataFrame, warehouse: Warehouse
 def ingest_recordings(warehouse: Warehouse) -> DataFrame:
     """Load all CAN and GPS recordings of a warehouse into both log tables.
 
-    Fails without changes when there is no recording of either kind. Returns one row per
+    Fails without changes when there is no CAN and no GPS recording. Returns one row per
     log: ``table_name``, ``row_count`` after the run, ``recordings_loaded`` (accepted
     recordings with data rows) and ``recordings_rejected``. Each log is replaced from its
     inputs, so a rerun after a stop ends with the same tables.
     """
     spark = warehouse.spark
     recordings = warehouse.read("recordings")
-    for kind in ("can", "gps"):
-        _check_any(recordings, kind)
+    if recordings.where(F.col("kind").isin("can", "gps")).isEmpty():
+        raise FileNotFoundError("no CAN or GPS recordings to load")
     report = []
     for kind, table, loader in (("can", "can_log", load_can), ("gps", "gps_log", load_gps)):
         rows, status = loader(recordings, warehouse.read(f"{kind}_csv_lines"))

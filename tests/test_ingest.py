@@ -115,11 +115,21 @@ def test_reload_by_vehicle_is_idempotent_and_keeps_others(spark, tmp_path):
 
 def test_ingest_fails_without_recordings(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
-    recordings(spark, [(1, "can", "c", T0)]).write.parquet(wh.path("recordings"))
+    recordings(spark, [(1, "video", "c", T0)]).write.parquet(wh.path("recordings"))
     with pytest.raises(FileNotFoundError):
         ingest.ingest_recordings(wh)
 
 
+def test_ingest_with_one_kind_keeps_the_other_log(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    recordings(spark, [(1, "can", "c", T0)]).write.parquet(wh.path("recordings"))
+    lines(spark, {1: ["speed", "1", "2"]}).write.parquet(wh.path("can_csv_lines"))
+    lines(spark, {}).write.parquet(wh.path("gps_csv_lines"))
+    spark.createDataFrame([(T0, "old", 1.0, 2.0, 3.0, 4.0)], schemas.GPS_LOG).write.parquet(wh.path("gps_log"))
+    report = {r["table_name"]: tuple(r)[1:] for r in ingest.ingest_recordings(wh).collect()}
+    assert report == {"can_log": (2, 1, 0), "gps_log": (1, 0, 0)}
+
+
 def test_init_tables_is_idempotent(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     spark.createDataFrame([(T0, "car", "speed", 5.0)], schemas.CAN_LOG).write.parquet(wh.path("can_log"))

@@ -171,3 +171,17 @@ def test_hashing_encoder_is_deterministic_and_unit(spark):
     assert vecs[0] == vecs[1] and len(vecs[0]) == 384
     assert math.isclose(sum(x * x for x in vecs[0]), 1.0, rel_tol=1e-5)
     assert vecs[3] is None
+
+
+def test_search_volume_normalises_query_text(spark):
+    from datetime import datetime
+    day = datetime(2024, 3, 5, 10)
+    # Query texts below are made up for the test.
+    texts = ["Highway  cruising", " highway cruising ", "ＨＩＧＨＷＡＹ　cruising", "", "渋滞 低速走行"]
+    rows = [(i, day, q, k, [1.0, 0.0] if i != 3 else None) for i, (q, k) in
+            enumerate(zip(texts, [5, None, 0, 5, 51]))]
+    log = spark.createDataFrame(rows, schemas.SEARCH_LOG)
+    out = search.search_volume_by_day(log).first()
+    assert (out["n_requests"], out["n_valid"], out["n_distinct_q"]) == (5, 2, 3)
+    bad = {r["request_id"]: r["reason"] for r in search.invalid_search_requests(log).collect()}
+    assert bad == {2: "bad_top_k", 3: "no_vector", 4: "bad_top_k"}
