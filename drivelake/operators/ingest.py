@@ -87,7 +87,7 @@ def parse_rows(recordings: DataFrame, lines: DataFrame, kind: str) -> tuple[Data
     ``bad_line_no`` and ``status`` (empty, unmatched, rejected or ok).
     """
     layouts = _layouts(recordings, lines, kind)
-    data = csv.with_row_idx(csv.data_lines(lines))
+    data = csv.numbered_data_lines(lines)
     rows = join_small(data, layouts, "recording_id")
     fields = csv.split_fields(F.col("text"))
     cells = F.map_from_entries(F.transform(F.col("used"), lambda e: F.struct(

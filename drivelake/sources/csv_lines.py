@@ -5,11 +5,14 @@ separate fields, double quotes quote (``""`` escapes a quote), one trailing carr
 return is ignored and empty lines are skipped. Parsing stays in JVM expressions: a
 quote-aware split and a per-field unquote.
 
-Row positions (``row_idx``) are a prefix count over the non-empty data lines of a
-recording. It runs in two levels so no task ever sorts a whole recording, however large:
-lines are cut into fixed blocks of ``line_no``; block counts give each block's offset
-(a running sum over a table of one row per block), and lines are ranked only within
-their block.
+Row positions (``row_idx``) count the non-empty data lines before a line. Line numbers are
+dense, so a position is ``line_no - 1`` minus the empty lines before it. Empty lines are
+rare: when every recording has at most ``GAP_LIMIT`` of them, their sorted line numbers
+(one small array per recording, broadcast under a size check) give each position without
+any shuffle of the lines. Otherwise positions come from a two-level prefix count in which
+no task ever sorts a whole recording: lines are cut into fixed blocks of ``line_no``,
+block counts give each block's offset (a running sum over one row per block), and lines
+are ranked only within their block.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 #: Lines per block of the two-level row count.
 ROW_BLOCK = 1 << 17
+#: Most empty lines per recording handled by the shuffle-free position count.
+GAP_LIMIT = 4096
 
 
 def clean_line(line: Column) -> Column:
@@ -89,6 +94,25 @@ def with_row_idx(data: DataFrame, block: int = ROW_BLOCK) -> DataFrame:
             .drop("_block", "_offset", "_rank"))
 
 
+def numbered_data_lines(lines: DataFrame, block: int = ROW_BLOCK, gap_limit: int = GAP_LIMIT) -> DataFrame:
+    """Non-empty data lines (``recording_id``, ``line_no``, ``text``) with ``row_idx``."""
+    data = data_lines(lines)
+    empty = (lines.where(F.col("line_no") > 0)
+             .where(clean_line(F.col("line")) == "").select("recording_id", "line_no"))
+    per_file = empty.groupBy("recording_id").agg(F.count(F.lit(1)).alias("_n"))
+    worst = per_file.agg(F.max("_n")).first()[0]
+    if worst is None:
+        return data.withColumn("row_idx", (F.col("line_no") - 1).cast("long"))
+    if worst > gap_limit:
+        return with_row_idx(data, block)
+    # At most gap_limit entries per recording: a bounded array per file.
+    gaps = empty.groupBy("recording_id").agg(F.array_sort(F.collect_list("line_no")).alias("_gaps"))
+    before = F.size(F.filter(F.col("_gaps"), lambda g: g < F.col("line_no")))
+    return (join_small(data, gaps, "recording_id", "left")
+            .withColumn("row_idx", (F.col("line_no") - 1 - F.coalesce(before, F.lit(0))).cast("long"))
+            .drop("_gaps"))
+
+
 def row_ordinals(lines: DataFrame) -> DataFrame:
     """``recording_id``, ``line_no``, ``row_idx`` for every data line."""
-    return with_row_idx(data_lines(lines)).select("recording_id", "line_no", "row_idx")
+    return numbered_data_lines(lines).select("recording_id", "line_no", "row_idx")

@@ -136,3 +136,17 @@ def test_init_tables_is_idempotent(spark, tmp_path):
     first = {r["table_name"]: r["row_count"] for r in ingest.init_log_tables(wh).collect()}
     second = {r["table_name"]: r["row_count"] for r in ingest.init_log_tables(wh).collect()}
     assert first == second == {"can_log": 1, "gps_log": 0, "segment_index": 0}
+
+
+def test_row_position_methods_agree(spark):
+    body = {7: ["h"] + [("" if i % 5 == 0 else str(i)) for i in range(1, 200)],
+            8: ["h"] + [str(i) for i in range(1, 50)],
+            9: ["h", "", "\r", "1"]}
+    df = lines(spark, body)
+    by_gaps = sorted(tuple(r) for r in csv_lines.numbered_data_lines(df).select("recording_id", "line_no", "row_idx").collect())
+    by_blocks = sorted(tuple(r) for r in csv_lines.numbered_data_lines(df, block=8, gap_limit=3)
+                       .select("recording_id", "line_no", "row_idx").collect())
+    assert by_gaps == by_blocks
+    assert [r for r in by_gaps if r[0] == 9] == [(9, 3, 0)]
+    no_gaps = csv_lines.numbered_data_lines(lines(spark, {8: body[8]})).collect()
+    assert sorted(r["row_idx"] for r in no_gaps) == list(range(49))
