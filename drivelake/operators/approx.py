@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,17 +57,20 @@ def approx_daily_active_vehicles(can: DataFrame, gps: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"))
 
 
-def _unit(c: str) -> F.Column:
-    n = vec.norm(c)
-    return F.transform(F.col(c), lambda x: x.cast("double") / n)
+def _unit_features(df: DataFrame, vec_col: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``features``: the vector as an ML vector scaled to unit length."""
+    raw = df.select(*keep, array_to_vector(F.col(vec_col)).alias("_raw"))
+    return Normalizer(inputCol="_raw", outputCol="features", p=2.0).transform(raw).drop("_raw")
 
 
 def train_lists(items: DataFrame, vec_col: str, n_lists: int | None = None, seed: int = 7,
-                max_iter: int = 20) -> np.ndarray:
+                max_iter: int = 10) -> np.ndarray:
     """Cluster centres (``n_lists`` x dim, unit rows) of the usable vectors in ``items``.
 
     ``n_lists`` defaults to about the square root of the item count. The centres are a
-    bounded model (``n_lists`` rows), so they are shipped to the tasks.
+    bounded model (``n_lists`` rows), so they are shipped to the tasks. Lists only steer
+    the search (the radius bounds keep answers exact where they prune), so a random start
+    and a few iterations are enough.
     """
     usable = items.where(F.col(vec_col).isNotNull() & ~vec.is_zero_vector(vec_col))
     distinct = usable.select(vec_col).distinct().count()
@@ -75,9 +79,9 @@ def train_lists(items: DataFrame, vec_col: str, n_lists: int | None = None, seed
     # k-means cannot place more centres than there are distinct points.
     n_lists = max(1, min(n_lists, distinct))
     # k-means scans its input once per iteration: keep it materialised for the fit.
-    feats = usable.select(array_to_vector(_unit(vec_col)).alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = _unit_features(usable, vec_col, []).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = KMeans(k=n_lists, seed=seed, maxIter=max_iter, initMode="k-means||").fit(feats)
+        model = KMeans(k=n_lists, seed=seed, maxIter=max_iter, initMode="random").fit(feats)
     finally:
         feats.unpersist()
     centres = np.array(model.clusterCenters(), dtype=np.float64)
@@ -220,8 +224,10 @@ def ivf_search(queries: DataFrame, items: DataFrame, q_id: list[str], q_vec: str
         limits = base.select(*q_id, want.alias("_k"))
         return ranked.join(limits, q_id).where(F.col("rank") <= F.col("_k")).drop("_k")
 
-    first_lists = _visits(base, q_vec, centres, radius, counts, n_probe, want, None, None)
-    first = top(search_lists(first_lists))
+    # Both round-one results feed two consumers; checkpointing them (to the shared
+    # checkpoint folder) runs round one once and cuts its lineage.
+    first_lists = _visits(base, q_vec, centres, radius, counts, n_probe, want, None, None).checkpoint()
+    first = top(search_lists(first_lists)).checkpoint()
     kth = first.groupBy(*q_id).agg(F.count(F.lit(1)).alias("_got"), F.min("similarity").alias("_kth"))
     second = (first_lists.withColumnRenamed("_lists", "_done").join(kth, q_id, "left")
               .withColumn("_floor", F.when(F.col("_got") >= want, F.col("_kth")).otherwise(F.lit(-2.0))))
@@ -273,7 +279,7 @@ def segment_kmeans(index: DataFrame, k: int = 8, seed: int = 7, max_iter: int =
     ``cluster`` and ``similarity`` (cosine to its cluster centre).
     """
     items = search.segment_items(index)
-    feats = items.withColumn("features", array_to_vector(_unit("vector"))).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = _unit_features(items, "vector", ["vehicle_id", "chunk_id", "vector"]).persist(StorageLevel.MEMORY_AND_DISK)
     distinct = feats.select("vector").distinct().count()
     # k-means cannot place more centres than there are distinct points.
     k = max(1, min(k, distinct))
