@@ -69,8 +69,8 @@ def train_lists(items: DataFrame, vec_col: str, n_lists: int | None = None, seed
 
     ``n_lists`` defaults to about the square root of the item count. The centres are a
     bounded model (``n_lists`` rows), so they are shipped to the tasks. Lists only steer
-    the search (the radius bounds keep answers exact where they prune), so a random start
-    and a few iterations are enough.
+    the search (the radius bounds keep answers exact where they prune), so a few
+    iterations are enough.
     """
     usable = items.where(F.col(vec_col).isNotNull() & ~vec.is_zero_vector(vec_col))
     distinct = usable.select(vec_col).distinct().count()
@@ -81,7 +81,7 @@ def train_lists(items: DataFrame, vec_col: str, n_lists: int | None = None, seed
     # k-means scans its input once per iteration: keep it materialised for the fit.
     feats = _unit_features(usable, vec_col, []).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = KMeans(k=n_lists, seed=seed, maxIter=max_iter, initMode="random").fit(feats)
+        model = KMeans(k=n_lists, seed=seed, maxIter=max_iter, initMode="k-means||").fit(feats)
     finally:
         feats.unpersist()
     centres = np.array(model.clusterCenters(), dtype=np.float64)
