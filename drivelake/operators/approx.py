@@ -28,6 +28,7 @@ from drivelake.functions import vectors as vec
 from drivelake.functions.numbers import nan_to_null
 from drivelake.operators import search
 from drivelake.operators.similarity import ITEM_BLOCK, QUERY_BLOCK, _cell_top_k
+from drivelake.session import ship_package
 
 #: Relative accuracy parameter of ``percentile_approx``: rank error at most 1/accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -175,6 +176,7 @@ def ivf_search(queries: DataFrame, items: DataFrame, q_id: list[str], q_vec: str
     visited in the second round. Threshold search visits just the lists that can hold a
     row at or above the threshold. Rows without a usable vector are left out.
     """
+    ship_package(items.sparkSession)
     centres = train_lists(items, i_vec, n_lists, seed)
     n_lists = centres.shape[0]
     if n_probe is None:

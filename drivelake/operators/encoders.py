@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drivelake.schemas import VECTOR_DIM
+from drivelake.session import ship_package
 
 ENCODER_DIR_CONF = "spark.drivelake.encoder.dir"
 #: Token window of all-MiniLM-L6-v2 as its sentence-transformers pipeline uses it.
@@ -66,6 +67,7 @@ class HashingEncoder:
         self.dim = dim
 
     def encode(self, df: DataFrame, text_col: str, out_col: str = "vector") -> DataFrame:
+        ship_package(df.sparkSession)
         dim = self.dim
 
         @F.pandas_udf(T.ArrayType(T.FloatType()))
@@ -123,6 +125,7 @@ class OnnxSentenceEncoder:
         self.name = f"onnx:{os.path.basename(model_dir.rstrip('/'))}"
 
     def encode(self, df: DataFrame, text_col: str, out_col: str = "vector") -> DataFrame:
+        ship_package(df.sparkSession)
         model_dir = self.model_dir
 
         @F.pandas_udf(T.ArrayType(T.FloatType()))

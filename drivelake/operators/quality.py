@@ -44,8 +44,8 @@ def can_signal_quality(can: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).cast("long").alias("n_null"),
         F.sum(F.when(F.isnan("value"), 1).otherwise(0)).cast("long").alias("n_nan"),
         F.countDistinct("vehicle_id").alias("n_vehicles"),
-    ).select("signal", F.lower(F.trim("signal")).alias("canonical"), "n_rows", "n_null", "n_nan",
-             "n_vehicles")
+    ).select("signal", F.lower(F.regexp_replace("signal", r"^\s+|\s+$", "")).alias("canonical"), "n_rows",
+             "n_null", "n_nan", "n_vehicles")
 
 
 def late_arrivals(gps: DataFrame, lateness_hours: float = 1.0) -> DataFrame:

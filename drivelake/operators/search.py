@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from drivelake.functions import vectors as vec
 from drivelake.operators.similarity import blocked_search
+from drivelake.session import ship_package
 
 DEFAULT_TOP_K = 5
 MAX_TOP_K = 50
@@ -153,6 +154,7 @@ def normalize_query_text(q: pd.Series) -> pd.Series:
 
 def search_volume_by_day(search_log: DataFrame) -> DataFrame:
     """Per calendar day: requests, servable requests and distinct normalised query texts."""
+    ship_package(search_log.sparkSession)
     k = F.coalesce(F.col("top_k"), F.lit(DEFAULT_TOP_K))
     ok = F.col("query_vec").isNotNull() & k.between(1, MAX_TOP_K)
     return (search_log.select(F.to_date("requested_at").alias("day"), ok.alias("_ok"),

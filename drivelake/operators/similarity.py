@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from drivelake.session import ship_package
+
 #: Rows per query block and per item block of one cogroup cell.
 QUERY_BLOCK = 1024
 ITEM_BLOCK = 4096
@@ -149,6 +151,7 @@ def blocked_search(queries: DataFrame, items: DataFrame, q_id: Sequence[str], q_
     query ids, the item columns, ``similarity`` and, for top-k, ``rank`` from 1.
     """
     q_id, i_cols, tie = list(q_id), list(i_cols), list(tie)
+    ship_package(queries.sparkSession)
     n_q, n_i = queries.count(), items.count()
     qb, ib = _blocks(n_q, QUERY_BLOCK), _blocks(n_i, ITEM_BLOCK)
     q_keep = list(dict.fromkeys([*q_id, *([k_col] if k_col else []), *[qc for qc, _ in exclude_same]]))
