@@ -91,7 +91,7 @@ def test_nan_counts_as_missing(spark):
     assert feats["speed_mean"] == 10.0 and feats["speed_std"] == 0.0 and feats["n_rows"] == 60
 
 
-def test_reference_chunk_text(spark):
+def test_chunk_text_matches_hand_derived_sentence(spark):
     gps = gps_df(spark, [(T0 + timedelta(seconds=i), "test_vehicle", 35.68 + 0.001 * i, 139.76 + 0.001 * i,
                           30.0 + i, float((18 * i) % 360)) for i in range(20)])
     can = can_df(spark, [(T0 + timedelta(seconds=i), "test_vehicle", s, float(i))
