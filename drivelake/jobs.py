@@ -259,11 +259,16 @@ def vector_top_k(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Free-text search for the earliest logged request's text."""
+    """Free-text search for the earliest logged request's text.
+
+    The search log doubles as an embedding cache, so a logged text reuses the vector the
+    service computed for it.
+    """
     w = _wh(spark, root)
-    first = w.read("search_log").orderBy("request_id").select("q").first()
+    log = w.read("search_log")
+    first = log.orderBy("request_id").select("q").first()
     q = first["q"] if first else ""
-    return search.search_segments(w.read("segment_index"), q, encoders.default_encoder(spark))
+    return search.search_segments(w.read("segment_index"), q, encoders.default_encoder(spark), known_vectors=log)
 
 
 def batch_vector_search(spark: SparkSession, root: str) -> DataFrame:

@@ -67,17 +67,28 @@ def vector_top_k(index: DataFrame, probe: DataFrame, k: int = DEFAULT_TOP_K) ->
     return top.select("rank", *RESULT_COLUMNS, "similarity")
 
 
-def search_segments(index: DataFrame, q: str, encoder, top_k: int = DEFAULT_TOP_K) -> DataFrame:
+def search_segments(index: DataFrame, q: str, encoder, top_k: int = DEFAULT_TOP_K,
+                    known_vectors: DataFrame | None = None) -> DataFrame:
     """Free-text search: encode ``q`` as given and return the ``top_k`` nearest segments.
 
     The encoder must be the one that built the index; it runs on the workers through
     Spark (loaded once per worker), so the query text never needs a driver-side model.
+    ``known_vectors`` (columns ``q``, ``query_vec``, for example the search log) acts as an
+    embedding cache: a text served before reuses the vector the service computed for it,
+    matched exactly, and only new texts are encoded.
     """
     check_top_k(top_k)
     spark = index.sparkSession
     text = spark.createDataFrame([(q,)], "text string")
-    probe = encoder.encode(text, "text", "probe").select("probe")
-    return vector_top_k(index, probe, top_k)
+    probe = encoder.encode(text, "text", "probe")
+    if known_vectors is not None:
+        # The earliest stored vector for exactly this text; the filter reaches the scan.
+        cached = (known_vectors.where((F.col("q") == F.lit(q)) & F.col("query_vec").isNotNull())
+                  .orderBy(*[c for c in ("request_id",) if c in known_vectors.columns]).limit(1)
+                  .select(F.col("q").alias("text"), F.col("query_vec").alias("_cached")))
+        probe = (probe.join(F.broadcast(cached), "text", "left")
+                 .withColumn("probe", F.coalesce("_cached", "probe")))
+    return vector_top_k(index, probe.select("probe"), top_k)
 
 
 def valid_requests(search_log: DataFrame) -> DataFrame:

@@ -185,3 +185,17 @@ def test_search_volume_normalises_query_text(spark):
     assert (out["n_requests"], out["n_valid"], out["n_distinct_q"]) == (5, 2, 3)
     bad = {r["request_id"]: r["reason"] for r in search.invalid_search_requests(log).collect()}
     assert bad == {2: "bad_top_k", 3: "no_vector", 4: "bad_top_k"}
+
+
+def test_search_reuses_logged_vectors(spark, random_index):
+    from datetime import datetime
+    index, vecs = random_index
+    # Made-up request log: one text with a stored vector, one without.
+    log = spark.createDataFrame([(1, datetime(2024, 3, 5), "known text", 5, vecs[7]),
+                                 (2, datetime(2024, 3, 5), "other", 5, None)], schemas.SEARCH_LOG)
+    top = search.search_segments(index, "known text", encoders.HashingEncoder(), 1, known_vectors=log).first()
+    assert (top["vehicle_id"], top["chunk_id"]) == ("v1", 7) and top["similarity"] == pytest.approx(1.0)
+    # A text without a stored vector goes to the encoder, whose 384 floats do not fit
+    # this 8-wide index: the width check stops the search.
+    with pytest.raises(Exception, match="width mismatch"):
+        search.search_segments(index, "other", encoders.HashingEncoder(), 3, known_vectors=log).collect()
