@@ -199,3 +199,34 @@ def test_search_reuses_logged_vectors(spark, random_index):
     # this 8-wide index: the width check stops the search.
     with pytest.raises(Exception, match="width mismatch"):
         search.search_segments(index, "other", encoders.HashingEncoder(), 3, known_vectors=log).collect()
+
+
+def test_model_encoder_mean_pools_and_normalises(tmp_path):
+    from tokenizers import Tokenizer
+    from tokenizers.models import WordLevel
+    from tokenizers.pre_tokenizers import Whitespace
+
+    tok = Tokenizer(WordLevel({"[PAD]": 0, "[UNK]": 1, "fast": 2, "slow": 3}, unk_token="[UNK]"))
+    tok.pre_tokenizer = Whitespace()
+    tok.enable_padding(pad_id=0, pad_token="[PAD]")
+
+    class Input:
+        def __init__(self, name):
+            self.name = name
+
+    class TinyModel:
+        """Stands in for an exported encoder: token id i has hidden state (i, 1, 0)."""
+
+        def get_inputs(self):
+            return [Input("input_ids"), Input("attention_mask")]
+
+        def run(self, _, feed):
+            ids = feed["input_ids"].astype(np.float32)
+            return [np.stack([ids, np.ones_like(ids), np.zeros_like(ids)], axis=-1)]
+
+    encoders._MODELS[str(tmp_path)] = (TinyModel(), tok)
+    out = encoders.encode_texts(["fast", "fast slow", "fast fast"], str(tmp_path))
+    assert np.allclose(out[0], np.array([2, 1, 0]) / math.sqrt(5))
+    assert np.allclose(out[1], np.array([2.5, 1, 0]) / math.sqrt(7.25))
+    assert np.allclose(out[2], out[0])
+    assert np.allclose(np.linalg.norm(out, axis=1), 1.0)
