@@ -272,20 +272,46 @@ def ingest_recordings(warehouse: Warehouse) -> DataFrame:
                                          "recordings_loaded bigint, recordings_rejected bigint")
 
 
-def reload_can_by_vehicle(recordings: DataFrame, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+#: Hash buckets of vehicle ids in the partitioned CAN log layout.
+VEHICLE_BUCKETS = 256
+BUCKET_COLUMN = "vehicle_bucket"
+
+
+def vehicle_bucket(vehicle_id: Column, buckets: int = VEHICLE_BUCKETS) -> Column:
+    """Hash bucket of a vehicle id (NULL ids share one bucket)."""
+    return F.pmod(F.xxhash64(vehicle_id), F.lit(buckets)).cast("int")
+
+
+def reload_can_by_vehicle(recordings: DataFrame, lines: DataFrame, warehouse: Warehouse,
+                          buckets: int = VEHICLE_BUCKETS) -> DataFrame:
     """Merge newly loaded CAN readings into ``can_log`` by vehicle.
 
     Every vehicle with loaded rows has all its existing rows replaced by them; rows of
     other vehicles (NULL vehicle included) stay exactly as they were. Rerunning gives the
     same table.
+
+    ``can_log`` is kept in ``vehicle_bucket`` partitions: a reload reads and rewrites only
+    the buckets of the vehicles it loads (dynamic partition overwrite), so its cost follows
+    the size of the load, not of the log. A log in any other layout is rewritten once into
+    buckets.
     """
+    spark = warehouse.spark
     loaded, _ = load_can(recordings, lines)
+    loaded = loaded.withColumn(BUCKET_COLUMN, vehicle_bucket(F.col("vehicle_id"), buckets))
     vehicles = loaded.select("vehicle_id").distinct()
-    current = warehouse.read("can_log") if warehouse.exists("can_log") else \
-        warehouse.spark.createDataFrame([], schemas.CAN_LOG)
-    kept = join_small(current, vehicles, "vehicle_id", "left_anti")
-    merged = kept.unionByName(loaded)
-    warehouse.replace("can_log", merged, keep_when_empty=False)
+    if warehouse.partitioned_by("can_log", BUCKET_COLUMN):
+        touched = loaded.select(BUCKET_COLUMN).distinct()  # at most `buckets` rows
+        current = (spark.read.parquet(warehouse.path("can_log"))
+                   .join(F.broadcast(touched), BUCKET_COLUMN, "left_semi"))
+        kept = join_small(current.select(*schemas.CAN_LOG.fieldNames(), BUCKET_COLUMN), vehicles,
+                          "vehicle_id", "left_anti")
+        warehouse.replace_partitions("can_log", kept.unionByName(loaded), BUCKET_COLUMN)
+    else:
+        current = warehouse.read("can_log") if warehouse.exists("can_log") else \
+            spark.createDataFrame([], schemas.CAN_LOG)
+        kept = join_small(current, vehicles, "vehicle_id", "left_anti")
+        kept = kept.withColumn(BUCKET_COLUMN, vehicle_bucket(F.col("vehicle_id"), buckets))
+        warehouse.write_partitioned("can_log", kept.unionByName(loaded), BUCKET_COLUMN)
     return warehouse.read("can_log")
 
 

@@ -49,12 +49,33 @@ class Warehouse:
         return bool(fs.exists(path))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Read a table with its fixed schema, so no inference pass runs."""
+        """Read a table with its fixed schema, so no inference pass runs.
+
+        Partition columns of a partitioned layout are left out of the result.
+        """
         schema = schema if schema is not None else TABLE_SCHEMAS.get(name)
         reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        if schema is None:
+            return reader.parquet(self.path(name))
+        return reader.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
+
+    def partitioned_by(self, name: str, column: str) -> bool:
+        """True when table ``name`` is stored in ``column=<value>`` folders."""
+        fs, path = self._fs_path(name)
+        if not fs.exists(path) or not fs.getFileStatus(path).isDirectory():
+            return False
+        return any(st.getPath().getName().startswith(f"{column}=") for st in fs.listStatus(path))
+
+    def replace_partitions(self, name: str, df: DataFrame, column: str) -> None:
+        """Overwrite only the ``column`` partitions that ``df`` has rows for.
+
+        Other partitions keep their files. As with :meth:`replace`, rows derived from the
+        table itself are checkpointed before the overwrite.
+        """
+        if self.exists(name) and self._reads(df, name):
+            df = df.checkpoint(eager=True)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(self.path(name)))
 
     def ensure(self, name: str, schema: T.StructType) -> bool:
         """Create ``name`` empty with ``schema`` unless it exists. True when created."""
@@ -88,3 +109,9 @@ class Warehouse:
 
     def count(self, name: str) -> int:
         return self.read(name).count()
+
+    def write_partitioned(self, name: str, df: DataFrame, column: str) -> None:
+        """Replace table ``name`` entirely with ``df`` stored in ``column`` partitions."""
+        if self.exists(name) and self._reads(df, name):
+            df = df.checkpoint(eager=True)
+        df.write.mode("overwrite").partitionBy(column).parquet(self.path(name))

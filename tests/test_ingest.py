@@ -150,3 +150,22 @@ def test_row_position_methods_agree(spark):
     assert [r for r in by_gaps if r[0] == 9] == [(9, 3, 0)]
     no_gaps = csv_lines.numbered_data_lines(lines(spark, {8: body[8]})).collect()
     assert sorted(r["row_idx"] for r in no_gaps) == list(range(49))
+
+
+def test_reload_rewrites_only_touched_buckets(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    spark.createDataFrame([(T0, f"veh{i}", "speed", float(i)) for i in range(40)] + [(T0, None, "speed", 1.0)],
+                          schemas.CAN_LOG).write.parquet(wh.path("can_log"))
+    recs = recordings(spark, [(1, "can", "veh3", T0)])
+    files = lines(spark, {1: ["speed", "7", "8"]})
+    first = sorted(map(tuple, ingest.reload_can_by_vehicle(recs, files, wh, buckets=8).collect()), key=str)
+    assert wh.partitioned_by("can_log", ingest.BUCKET_COLUMN)
+    folder = tmp_path / "can_log.parquet"
+    untouched = sorted(p for p in folder.iterdir() if p.is_dir())
+    stamps = {p.name: sorted(f.stat().st_mtime_ns for f in p.iterdir()) for p in untouched}
+    second = sorted(map(tuple, ingest.reload_can_by_vehicle(recs, files, wh, buckets=8).collect()), key=str)
+    assert first == second and len(first) == 42
+    assert [r for r in first if r[1] == "veh3"] == [(T0, "veh3", "speed", 7.0),
+                                                    (T0 + timedelta(milliseconds=100), "veh3", "speed", 8.0)]
+    changed = [p.name for p in untouched if sorted(f.stat().st_mtime_ns for f in p.iterdir()) != stamps[p.name]]
+    assert len(changed) == 1
