@@ -172,6 +172,11 @@ def gps_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     return quality.gps_coverage_gaps(_wh(spark, root).read("gps_log"))
 
 
+def vehicle_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per vehicle split at GPS gaps over five minutes, with duration and length."""
+    return quality.vehicle_trips(_wh(spark, root).read("gps_log"))
+
+
 def daily_vehicle_activity(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     return quality.daily_vehicle_activity(w.read("gps_log"), w.read("can_log"))
