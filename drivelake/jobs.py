@@ -106,6 +106,12 @@ def pivot_signal_stats(spark: SparkSession, root: str) -> DataFrame:
     return signals.pivot_signal_stats(w.read("gps_log"), w.read("can_log"))
 
 
+def signal_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """CAN readings more than three standard deviations from their segment mean."""
+    w = _wh(spark, root)
+    return signals.signal_outliers(w.read("gps_log"), w.read("can_log"))
+
+
 def signal_minute_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per-minute CAN statistics per vehicle and signal (batch)."""
     return signals.signal_minute_rollup(_wh(spark, root).read("can_log"))
