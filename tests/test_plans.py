@@ -108,3 +108,25 @@ def test_coverage_gaps_cross_hour_buckets(spark):
                                 [(T0, None, 1.0, 2.0, 3.0, 4.0)], schemas.GPS_LOG)
     gaps = sorted((r["gap_start"], r["gap_s"]) for r in quality.gps_coverage_gaps(gps).collect())
     assert gaps == [(T0, 3540.0), (T0 + timedelta(minutes=59), 120.0), (T0 + timedelta(minutes=61), 60.0)]
+
+
+def test_minute_stats_stream_emits_each_window_once_across_restarts(spark, tmp_path):
+    from drivelake.operators import signals
+
+    # Made-up readings over three hours, uploaded in two parts and then closed with a
+    # heartbeat row (no vehicle, a day after the last reading).
+    rows = [(T0 + timedelta(seconds=7 * i), f"v{i % 2}", "speed", float(i % 13)) for i in range(1500)]
+    src = tmp_path / "src"
+    spark.createDataFrame(rows[:800], schemas.CAN_LOG).coalesce(1).write.parquet(str(src / "a"))
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    glob = str(src / "*" / "*.parquet")
+    partial = stream_jobs.stream_signal_minute_stats(spark, glob, sink, ckpt).count()
+    spark.createDataFrame(rows[800:], schemas.CAN_LOG).coalesce(1).write.parquet(str(src / "b"))
+    heartbeat = [(rows[-1][0] + timedelta(hours=25), None, "heartbeat", None)]
+    spark.createDataFrame(heartbeat, schemas.CAN_LOG).coalesce(1).write.parquet(str(src / "c"))
+    final = stream_jobs.stream_signal_minute_stats(spark, glob, sink, ckpt)
+    batch = signals.signal_minute_rollup(spark.createDataFrame(rows, schemas.CAN_LOG))
+    key = ["vehicle_id", "signal", "window_start"]
+    assert partial == 0
+    assert final.count() == final.select(*key).distinct().count() == batch.count()
+    assert _rows(final.select(*key, "n_rows")) == _rows(batch.select(*key, "n_rows"))
