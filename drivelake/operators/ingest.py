@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,6 +138,23 @@ def unpivot_can_signals(recordings: DataFrame, lines: DataFrame) -> DataFrame:
                        csv.cell_value(F.col("cells")[F.col("u.target")]).alias("value"))
 
 
+def _can_readings(rows: DataFrame, status: DataFrame) -> DataFrame:
+    ok = _accepted(rows, status)
+    long = ok.select("vehicle_id", _stamp(ok, "can").alias("ts"), F.explode("used").alias("u"), "cells")
+    return long.select("ts", "vehicle_id", F.col("u.name").alias("signal"),
+                       F.coalesce(csv.cell_value(F.col("cells")[F.col("u.target")]), F.lit(0.0)).alias("value"))
+
+
+def _gps_fixes(rows: DataFrame, status: DataFrame) -> DataFrame:
+    ok = _accepted(rows, status)
+    values = [F.coalesce(csv.cell_value(F.col("cells")[F.lit(t)]), F.lit(0.0)).alias(t)
+              for t in GPS_TARGETS]
+    return ok.select(_stamp(ok, "gps").alias("ts"), "vehicle_id", *values)
+
+
+_BUILDERS = {"can": _can_readings, "gps": _gps_fixes}
+
+
 def load_can(recordings: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """CAN readings of accepted recordings and the per-recording status.
 
@@ -144,11 +162,7 @@ def load_can(recordings: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFr
     signal name and the value, 0.0 when the cell is missing.
     """
     rows, status = parse_rows(recordings, lines, "can")
-    ok = _accepted(rows, status)
-    long = ok.select("vehicle_id", _stamp(ok, "can").alias("ts"), F.explode("used").alias("u"), "cells")
-    out = long.select("ts", "vehicle_id", F.col("u.name").alias("signal"),
-                      F.coalesce(csv.cell_value(F.col("cells")[F.col("u.target")]), F.lit(0.0)).alias("value"))
-    return out, status
+    return _can_readings(rows, status), status
 
 
 def load_gps(recordings: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -158,10 +172,27 @@ def load_gps(recordings: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFr
     chosen cells; a missing cell or a target without a header column gives 0.0.
     """
     rows, status = parse_rows(recordings, lines, "gps")
-    ok = _accepted(rows, status)
-    values = [F.coalesce(csv.cell_value(F.col("cells")[F.lit(t)]), F.lit(0.0)).alias(t)
-              for t in GPS_TARGETS]
-    return ok.select(_stamp(ok, "gps").alias("ts"), "vehicle_id", *values), status
+    return _gps_fixes(rows, status), status
+
+
+def store_log(recordings: DataFrame, lines: DataFrame, kind: str, warehouse: Warehouse,
+              table: str) -> tuple[int | None, DataFrame]:
+    """Parse recordings of ``kind`` once and replace ``table`` with their rows.
+
+    Finding rejected recordings and writing the accepted rows both need the parsed cells,
+    so the parse is persisted (memory, spilling to disk) for the two passes instead of
+    splitting every line twice. Returns the stored count (``None`` when nothing loaded)
+    and the per-recording status.
+    """
+    rows, status = parse_rows(recordings, lines, kind)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        status = status.cache()  # one row per recording
+        status.count()
+        n = warehouse.replace(table, _BUILDERS[kind](rows, status))
+    finally:
+        rows.unpersist()
+    return n, status
 
 
 def zero_fill_cells(recordings: DataFrame, lines: DataFrame) -> DataFrame:
@@ -232,15 +263,13 @@ def ingest_can_csv(recordings: DataFrame, lines: DataFrame, warehouse: Warehouse
     the old rows were kept) and the per-recording status, whose rejected rows list the
     quarantined recordings.
     """
-    rows, status = load_can(recordings, lines)
-    n = warehouse.replace("can_log", rows)
+    n, status = store_log(recordings, lines, "can", warehouse, "can_log")
     return warehouse.read("can_log"), n, status
 
 
 def ingest_gps_csv(recordings: DataFrame, lines: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, int | None, DataFrame]:
     """Replace ``gps_log`` with the fixes of all accepted GPS recordings."""
-    rows, status = load_gps(recordings, lines)
-    n = warehouse.replace("gps_log", rows)
+    n, status = store_log(recordings, lines, "gps", warehouse, "gps_log")
     return warehouse.read("gps_log"), n, status
 
 
@@ -257,10 +286,8 @@ def ingest_recordings(warehouse: Warehouse) -> DataFrame:
     if recordings.where(F.col("kind").isin("can", "gps")).isEmpty():
         raise FileNotFoundError("no CAN or GPS recordings to load")
     report = []
-    for kind, table, loader in (("can", "can_log", load_can), ("gps", "gps_log", load_gps)):
-        rows, status = loader(recordings, warehouse.read(f"{kind}_csv_lines"))
-        status = status.cache()
-        n = warehouse.replace(table, rows)
+    for kind, table in (("can", "can_log"), ("gps", "gps_log")):
+        n, status = store_log(recordings, warehouse.read(f"{kind}_csv_lines"), kind, warehouse, table)
         if n is None:
             n = warehouse.count(table) if warehouse.exists(table) else 0
         summary = status.agg(
