@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from drivelake import schemas
 from drivelake.operators import ingest, search
 from drivelake.operators.joins import join_small
+from drivelake.sources.warehouse import Warehouse
 from drivelake.streaming import logs as sl
 
 
@@ -108,14 +109,17 @@ def stream_ingest_recordings(spark: SparkSession, recordings_source: str, can_li
     def load(batch: DataFrame, batch_id: int) -> None:
         recs = batch.cache()
         ids = recs.select("recording_id")
-        can_rows, can_status = ingest.load_can(recs, join_small(can_lines, ids, "recording_id", "left_semi"))
-        gps_rows, gps_status = ingest.load_gps(recs, join_small(gps_lines, ids, "recording_id", "left_semi"))
-        can_rows.write.mode("overwrite").parquet(_batch_dir(can_sink, batch_id))
-        gps_rows.write.mode("overwrite").parquet(_batch_dir(gps_sink, batch_id))
-        (can_status.unionByName(gps_status).where(F.col("status") == "rejected")
+        statuses = []
+        for kind, lines, sink in (("can", can_lines, can_sink), ("gps", gps_lines, gps_sink)):
+            batch_lines = join_small(lines, ids, "recording_id", "left_semi")
+            staged = Warehouse(spark, _batch_dir(sink, batch_id))
+            # The batch's own folder: a replayed batch rewrites it instead of adding rows.
+            _, status = ingest.store_log(recs, batch_lines, kind, staged, "rows")
+            statuses.append(status)
+        (statuses[0].unionByName(statuses[1]).where(F.col("status") == "rejected")
          .write.mode("overwrite").parquet(_batch_dir(quarantine, batch_id)))
         recs.unpersist()
 
     sl.run_batches(recordings, load, checkpoint)
-    return _read_batches(spark, can_sink, "ts timestamp_ntz, vehicle_id string, signal string, value double, "
-                                          "batch_id int").drop("batch_id")
+    return _read_batches(spark, f"{can_sink.rstrip('/')}/batch_id=*/rows.parquet",
+                         "ts timestamp_ntz, vehicle_id string, signal string, value double")
