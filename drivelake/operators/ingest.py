@@ -124,7 +124,7 @@ def _accepted(rows: DataFrame, status: DataFrame) -> DataFrame:
     return join_small(rows, rejected, "recording_id", "left_anti")
 
 
-def _stamp(rows: DataFrame, kind: str) -> Column:
+def _stamp(kind: str) -> Column:
     return add_micros("origin_ts", F.col("row_idx") * F.lit(PERIOD_MICROS[kind]))
 
 
@@ -140,7 +140,7 @@ def unpivot_can_signals(recordings: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _can_readings(rows: DataFrame, status: DataFrame) -> DataFrame:
     ok = _accepted(rows, status)
-    long = ok.select("vehicle_id", _stamp(ok, "can").alias("ts"), F.explode("used").alias("u"), "cells")
+    long = ok.select("vehicle_id", _stamp("can").alias("ts"), F.explode("used").alias("u"), "cells")
     return long.select("ts", "vehicle_id", F.col("u.name").alias("signal"),
                        F.coalesce(csv.cell_value(F.col("cells")[F.col("u.target")]), F.lit(0.0)).alias("value"))
 
@@ -149,7 +149,7 @@ def _gps_fixes(rows: DataFrame, status: DataFrame) -> DataFrame:
     ok = _accepted(rows, status)
     values = [F.coalesce(csv.cell_value(F.col("cells")[F.lit(t)]), F.lit(0.0)).alias(t)
               for t in GPS_TARGETS]
-    return ok.select(_stamp(ok, "gps").alias("ts"), "vehicle_id", *values)
+    return ok.select(_stamp("gps").alias("ts"), "vehicle_id", *values)
 
 
 _BUILDERS = {"can": _can_readings, "gps": _gps_fixes}
@@ -210,7 +210,7 @@ def stamp_rows(recordings: DataFrame, can_lines: DataFrame, gps_lines: DataFrame
     for kind, lines in (("can", can_lines), ("gps", gps_lines)):
         recs = _of_kind(recordings, kind).select("recording_id", "vehicle_id", "origin_ts")
         rows = join_small(csv.row_ordinals(lines), recs, "recording_id")
-        part = rows.select("recording_id", "row_idx", "vehicle_id", _stamp(rows, kind).alias("ts"))
+        part = rows.select("recording_id", "row_idx", "vehicle_id", _stamp(kind).alias("ts"))
         out = part if out is None else out.unionByName(part)
     return out
 
