@@ -33,7 +33,7 @@ ENTRY = np.dtype([("packed", "<u4"), ("full", "<u4"), ("check", "<u4")])
 FILES = "file string, first_id long, docs long, tokens long"
 
 
-def write_archive(out, documents: Iterable[tuple[int, bytes]], level: int = 3) -> tuple[int | None, int, int]:
+def write_archive(out, documents: Iterable[tuple[int, bytes]], level: int = 1) -> tuple[int | None, int, int]:
     """Write ``(doc_id, ids)`` pairs in order; gives the first id, the documents and the tokens."""
     pack = zstandard.ZstdCompressor(level=level, write_content_size=True).compress
     ids, table, tokens = [], [], 0
