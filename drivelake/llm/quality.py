@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from drivelake.llm.common import staged, texts_of
 
 #: Most labelled documents that the classifier is fitted on; hashed word features.
-LABELLED, WORDS = 20_000, 1 << 18
+LABELLED, WORDS = 20_000, 1 << 17
 LEAST = 1e-6
 
 
