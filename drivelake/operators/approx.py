@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from drivelake.functions import vectors as vec
 from drivelake.functions.numbers import nan_to_null
 from drivelake.operators import search
-from drivelake.operators.similarity import ITEM_BLOCK, QUERY_BLOCK, _cell_top_k, blocked_search
+from drivelake.operators.similarity import ITEM_BLOCK, QUERY_BLOCK, _cell_top_k
 from drivelake.session import ship_package
 
 #: Relative accuracy parameter of ``percentile_approx``: rank error at most 1/accuracy.
@@ -168,22 +168,15 @@ _SLACK = 1e-9
 def ivf_search(queries: DataFrame, items: DataFrame, q_id: list[str], q_vec: str, i_cols: list[str],
                i_vec: str, tie: list[str], k_col: str | None = None, k: int = 5,
                threshold: float | None = None, exclude_same=(), n_lists: int | None = None,
-               n_probe: int | None = None, seed: int = 7, exact_below: int = ITEM_BLOCK) -> DataFrame:
+               n_probe: int | None = None, seed: int = 7) -> DataFrame:
     """:func:`drivelake.operators.similarity.blocked_search` through an IVF index.
 
     Top-k runs in two rounds: the nearest lists give a first top-k per query, whose k-th
     score then rules out every list that cannot beat it; only the remaining lists are
     visited in the second round. Threshold search visits just the lists that can hold a
     row at or above the threshold. Rows without a usable vector are left out.
-
-    An index of fewer than ``exact_below`` rows fits one block of the exact search, which
-    is then both cheaper and exact, so it is used instead.
     """
     ship_package(items.sparkSession)
-    if items.count() < exact_below:
-        out = blocked_search(queries, items, q_id, q_vec, i_cols, i_vec, tie, k=k, k_col=k_col,
-                             exclude_same=exclude_same, threshold=threshold)
-        return out if threshold is not None else out.select(*q_id, *i_cols, "similarity", "rank")
     centres = train_lists(items, i_vec, n_lists, seed)
     n_lists = centres.shape[0]
     if n_probe is None:
@@ -246,18 +239,17 @@ def ivf_search(queries: DataFrame, items: DataFrame, q_id: list[str], q_vec: str
 
 
 def approx_vector_top_k(search_log: DataFrame, index: DataFrame, n_lists: int | None = None,
-                        n_probe: int | None = None, exact_below: int = ITEM_BLOCK) -> DataFrame:
+                        n_probe: int | None = None) -> DataFrame:
     """Approximate top-k segments for every servable logged request (IVF search)."""
     reqs = search.valid_requests(search_log).select("request_id", "query_vec", "k")
-    items = index.select("vehicle_id", "chunk_id", "text_repr", "vector")
+    items = index.select("vehicle_id", "chunk_id", "text_repr", "vector").distinct()
     out = ivf_search(reqs, items, ["request_id"], "query_vec", ["vehicle_id", "chunk_id", "text_repr"],
-                     "vector", search.TIE_BREAK, k_col="k", n_lists=n_lists, n_probe=n_probe,
-                     exact_below=exact_below)
+                     "vector", search.TIE_BREAK, k_col="k", n_lists=n_lists, n_probe=n_probe)
     return out.select("request_id", "rank", "vehicle_id", "chunk_id", "similarity")
 
 
 def approx_near_duplicate_segments(index: DataFrame, threshold: float = 0.95, n_lists: int | None = None,
-                                   n_probe: int | None = None, exact_below: int = ITEM_BLOCK) -> DataFrame:
+                                   n_probe: int | None = None) -> DataFrame:
     """Pairs of different segments whose vectors have cosine >= ``threshold`` (IVF search).
 
     Every returned pair's similarity is exact, so no pair below the threshold appears;
@@ -269,7 +261,7 @@ def approx_near_duplicate_segments(index: DataFrame, threshold: float = 0.95, n_
     found = ivf_search(items, nbrs, ["vehicle_id", "chunk_id"], "vector", ["nb_vehicle_id", "nb_chunk_id"],
                        "vector", ["nb_vehicle_id", "nb_chunk_id"], threshold=threshold,
                        exclude_same=[("vehicle_id", "nb_vehicle_id"), ("chunk_id", "nb_chunk_id")],
-                       n_lists=n_lists, n_probe=n_probe, exact_below=exact_below)
+                       n_lists=n_lists, n_probe=n_probe)
     a_first = (F.col("vehicle_id") < F.col("nb_vehicle_id")) | (
         (F.col("vehicle_id") == F.col("nb_vehicle_id")) & (F.col("chunk_id") < F.col("nb_chunk_id")))
     pairs = found.select(

@@ -2,7 +2,8 @@
 
 Stages: ingest both logs, cut segments into ``segment_rows``, build ``segment_index``.
 Each stage replaces its table from its inputs, and a finished stage leaves a marker in
-the run folder. Started again with the same run folder, the chain skips finished stages
+the run folder, named after the recordings it covers, so new uploads run all stages again.
+Started again with the same run folder, the chain skips finished stages
 and redoes the interrupted one from its inputs, so a stopped run ends with the same
 tables as an uninterrupted one, without duplicates.
 """
@@ -10,7 +11,9 @@ tables as an uninterrupted one, without duplicates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from drivelake import schemas
 from drivelake.operators import ingest, segments
 from drivelake.plans import index
 from drivelake.sources.warehouse import Warehouse
@@ -22,7 +25,9 @@ WRITTEN_TABLES = ("can_log", "gps_log", "segment_rows", "segment_index")
 def _marker(warehouse: Warehouse, run_dir: str, stage: str):
     jvm = warehouse.spark.sparkContext._jvm
     conf = warehouse.spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{run_dir.rstrip('/')}/_done_{stage}")
+    uploads = warehouse.read("recordings").agg(
+        F.count("*"), F.sum(F.xxhash64("recording_id", "uploaded_at").cast("decimal(38,0)"))).first()
+    path = jvm.org.apache.hadoop.fs.Path(f"{run_dir.rstrip('/')}/_done_{stage}_{uploads[0]}_{uploads[1]}")
     return path.getFileSystem(conf), path
 
 
@@ -46,9 +51,12 @@ def refresh_all(warehouse: Warehouse, encoder, run_dir: str, stop_after: str | N
             if stage == "ingest":
                 ingest.ingest_recordings(warehouse)
             elif stage == "segments":
+                for table, schema in (("gps_log", schemas.GPS_LOG), ("can_log", schemas.CAN_LOG)):
+                    warehouse.ensure(table, schema)  # uploads may hold one kind of recording only
                 gps, can = warehouse.read("gps_log"), warehouse.read("can_log")
                 segments.write_segments(segments.segment_rows_wide(gps, can), warehouse.path("segment_rows"))
             else:
+                warehouse.ensure("segment_index", schemas.SEGMENT_INDEX)
                 index.build_segment_index(warehouse, encoder)
             _mark(warehouse, run_dir, stage)
         if stage == stop_after:

@@ -1,15 +1,15 @@
 """Parquet tables under one root folder, one ``<name>.parquet`` path per table.
 
-A warehouse on shared storage is what every job reads and replaces. Replacing a table
-checkpoints the new rows first when they are derived from the table itself, so an
-overwrite never deletes files its own plan still reads.
+A warehouse on shared storage is what every job reads and replaces. A replaced table is
+written beside the old one and takes its place when it is complete, so a failed write loses
+nothing, and new rows may derive from the old ones.
 """
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
+import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,12 +69,11 @@ class Warehouse:
     def replace_partitions(self, name: str, df: DataFrame, column: str) -> None:
         """Overwrite only the ``column`` partitions that ``df`` has rows for.
 
-        Other partitions keep their files. As with :meth:`replace`, rows derived from the
-        table itself are checkpointed before the overwrite.
+        Other partitions keep their files. The rows are checkpointed first, since they may
+        derive from the table itself.
         """
-        if self.exists(name) and self._reads(df, name):
-            df = df.checkpoint(eager=True)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        df = df.checkpoint(eager=True)
+        (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(self.path(name)))
 
     def ensure(self, name: str, schema: T.StructType) -> bool:
@@ -88,30 +87,35 @@ class Warehouse:
         """Replace table ``name`` with ``df`` and return the stored row count.
 
         With ``keep_when_empty`` an empty ``df`` leaves the old rows in place and returns
-        ``None``. When ``df`` reads the table it replaces, its rows are checkpointed to the
-        shared checkpoint folder before the overwrite.
+        ``None``. ``df`` may read the table it replaces, and a write that fails leaves the old
+        rows in place.
         """
         if keep_when_empty and df.isEmpty():
             return None
-        target = self.path(name)
-        if self.exists(name) and self._reads(df, name):
-            df = df.checkpoint(eager=True)
         obs = Observation(f"replace_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(target)
+        self._swap(name, df.observe(obs, F.count(F.lit(1)).alias("n")).write)
         return int(obs.get["n"])
 
-    def _reads(self, df: DataFrame, name: str) -> bool:
-        """True when ``df`` reads files of table ``name``."""
+    def _swap(self, name: str, writer: DataFrameWriter) -> None:
+        """Write a new version of a table beside the old one, then let it take its place.
+
+        The old rows stay readable until the new ones are complete, also for a plan that
+        reads them. They remain afterwards as ``<table>.parquet.before-<id>``, for a way
+        back; remove such folders when no longer needed.
+        """
         fs, path = self._fs_path(name)
-        target = urlparse(str(fs.makeQualified(path))).path.rstrip("/")
-        files = [urlparse(f).path for f in df.inputFiles()]
-        return any(f == target or f.startswith(target + "/") for f in files)
+        mark = uuid.uuid4().hex[:12]
+        new, old = (path.suffix(f".{k}-{mark}") for k in ("new", "before"))
+        writer.parquet(new.toString())
+        if fs.exists(path) and not fs.rename(path, old):
+            raise OSError(f"{path} cannot be moved aside; its new version is {new}")
+        if not fs.rename(new, path):
+            raise OSError(f"{new} cannot take the place of {path}; the old version is {old}")
+        self.spark.catalog.refreshByPath(self.path(name))
 
     def count(self, name: str) -> int:
         return self.read(name).count()
 
     def write_partitioned(self, name: str, df: DataFrame, column: str) -> None:
         """Replace table ``name`` entirely with ``df`` stored in ``column`` partitions."""
-        if self.exists(name) and self._reads(df, name):
-            df = df.checkpoint(eager=True)
-        df.write.mode("overwrite").partitionBy(column).parquet(self.path(name))
+        self._swap(name, df.hint("rebalance", column).write.partitionBy(column))

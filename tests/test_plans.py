@@ -56,6 +56,19 @@ def test_refresh_resumes_after_a_stop(spark, tmp_path):
     assert _rows(part.read("segment_index")) == _rows(full.read("segment_index"))
 
 
+def test_refresh_takes_one_kind_of_upload_and_then_the_other(spark, tmp_path):
+    names = ["recordings", "can_csv_lines", "gps_csv_lines"]
+    both, wh = _copy(spark, names, tmp_path / "a"), _copy(spark, names[1:], tmp_path / "b")
+    run, enc = str(tmp_path / "run"), encoders.HashingEncoder()
+    uploads = both.read("recordings")
+    wh.replace("recordings", uploads.where("kind = 'can'"))
+    first = {r["table_name"]: r["row_count"] for r in refresh.refresh_all(wh, enc, run).collect()}
+    assert first["can_log"] > 0 and first["gps_log"] == first["segment_index"] == 0
+    wh.replace("recordings", uploads)
+    second = {r["table_name"]: r["row_count"] for r in refresh.refresh_all(wh, enc, run).collect()}
+    assert second["gps_log"] > 0 and second["segment_index"] > 0
+
+
 def test_segments_written_twice_leave_no_stale_chunks(spark, tmp_path):
     gps = spark.createDataFrame([(T0 + timedelta(seconds=i), "v", 1.0, 2.0, 3.0, 4.0) for i in range(250)],
                                 schemas.GPS_LOG)

@@ -93,13 +93,12 @@ def test_duplicate_vectors_finds_the_tie(spark, random_index):
     assert pairs == [("v0", 3, "v1", 10)]
 
 
-@pytest.mark.parametrize("exact_below", [0, 4096])
-def test_approximate_top_k_recall_on_odd_tables(spark, exact_below):
+def test_approximate_top_k_recall_on_odd_tables(spark):
     folder = data_dir("odd")
     wh = Warehouse(spark, folder)
     exact = jobs.batch_vector_search(spark, folder).collect()
-    found = approx.approx_vector_top_k(wh.read("search_log"), wh.read("segment_index"),
-                                       exact_below=exact_below).collect()
+    found = approx.approx_vector_top_k(wh.read("search_log"), wh.read("segment_index")).collect()
+    assert len({(r["request_id"], r["vehicle_id"], r["chunk_id"]) for r in found}) == len(found)
     want, got = {}, {}
     for r in exact:
         if r["similarity"] is not None:  # rows without a usable vector may be left out
@@ -116,7 +115,7 @@ def test_near_duplicates_are_above_threshold_and_complete(spark):
     vecs = [b.astype(np.float32).tolist() for b in base]
     vecs += [(b + rng.normal(scale=0.01, size=16)).astype(np.float32).tolist() for b in base[:10]]
     index = _index(spark, vecs)
-    pairs = approx.approx_near_duplicate_segments(index, exact_below=0).collect()
+    pairs = approx.approx_near_duplicate_segments(index).collect()
     items = search.segment_items(index).collect()
     exact = set()
     for i, a in enumerate(items):
