@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivelake.llm.common import staged, texts_of
+from drivelake.session import scratch_path
 
 #: Most labelled documents that the classifier is fitted on; hashed word features.
 LABELLED, WORDS = 20_000, 1 << 17
@@ -51,7 +52,10 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> LogisticReg
     known = staged(featured(texts_of(docs).join(F.broadcast(chosen), "doc_id")), "labelled")
     if known.select("label").distinct().count() < 2:
         return None
-    return LogisticRegression(maxIter=40, regParam=0.002, elasticNetParam=0.5).fit(known)
+    path = scratch_path(docs.sparkSession, "quality-model")
+    LogisticRegression(maxIter=40, regParam=0.002, elasticNetParam=0.5).fit(known).save(path)
+    # A stored model leaves its training summary behind, which tasks cannot take along.
+    return LogisticRegressionModel.load(path)
 
 
 def _logit(p: Column) -> Column:
