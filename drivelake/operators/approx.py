@@ -70,8 +70,7 @@ def train_lists(items: DataFrame, vec_col: str, n_lists: int | None = None, seed
 
     ``n_lists`` defaults to about the square root of the item count. The centres are a
     bounded model (``n_lists`` rows), so they are shipped to the tasks. Lists only steer
-    the search (the radius bounds keep answers exact where they prune), so a few
-    iterations are enough.
+    the search, so a few iterations are enough.
     """
     usable = items.where(F.col(vec_col).isNotNull() & ~vec.is_zero_vector(vec_col))
     distinct = usable.select(vec_col).distinct().count()
@@ -117,52 +116,45 @@ def _assign(df: DataFrame, vec_col: str, centres: np.ndarray) -> DataFrame:
             .withColumn("_list", F.col("_a.list")).withColumn("_cos", F.col("_a.cos")).drop("_a"))
 
 
+#: A request visits lists holding at least this many rows per requested result.
+ITEMS_PER_RESULT = 8
+#: Rounding allowance when comparing a list's bound with a threshold.
+_SLACK = 1e-9
+
+
 def _visits(df: DataFrame, vec_col: str, centres: np.ndarray, radius: np.ndarray, counts: np.ndarray,
-            n_probe: int, k: F.Column | None, floor: F.Column | None, skip: F.Column | None) -> DataFrame:
-    """Add ``_lists``: the lists a query must visit.
-
-    Without ``floor``: the ``n_probe`` nearest lists, extended nearest-first until they
-    hold ``ITEMS_PER_RESULT * k`` rows. With ``floor``: every list (outside ``skip``) that
-    may hold a row with cosine >= ``floor``. A list whose centre is at angle ``a`` from the
-    query and whose rows lie within angle ``r`` of the centre can hold no row with cosine
-    above ``cos(max(0, a - r))``.
+            n_probe: int, k: F.Column, threshold: float | None) -> DataFrame:
+    """Add ``_lists``: the lists a query visits.
+
+    Top-k: the ``n_probe`` nearest lists, extended nearest-first until they hold
+    ``ITEMS_PER_RESULT * k`` rows. With ``threshold``: every list that may hold a row with
+    cosine >= ``threshold``. A list whose centre is at angle ``a`` from the query and whose
+    rows lie within angle ``r`` of the centre can hold no row with cosine above
+    ``cos(max(0, a - r))``.
     """
     bc = df.sparkSession.sparkContext.broadcast((centres, radius, counts))
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def visit(vs: pd.Series, ks: pd.Series, floors: pd.Series, skips: pd.Series) -> pd.Series:
+    def visit(vs: pd.Series, ks: pd.Series) -> pd.Series:
         c, r, n = bc.value
         res = []
-        for v, kk, fl, sk in zip(vs, ks, floors, skips):
+        for v, want in zip(vs, ks):
             x = None if v is None else np.asarray(v, dtype=np.float64)
             nx = 0.0 if x is None or len(x) != c.shape[1] else np.linalg.norm(x)
             if nx == 0:
                 res.append([])
                 continue
             sims = np.clip(c @ (x / nx), -1.0, 1.0)
-            if fl is None or pd.isna(fl):
+            if threshold is None:
                 order = np.argsort(-sims, kind="stable")
-                take = n_probe
-                if kk is not None and not pd.isna(kk):
-                    covered = np.cumsum(n[order])
-                    take = max(take, int(np.searchsorted(covered, ITEMS_PER_RESULT * int(kk))) + 1)
-                res.append([int(i) for i in order[:take]])
-                continue
-            bound = np.cos(np.maximum(0.0, np.arccos(sims) - r))
-            done = set() if sk is None else {int(i) for i in sk}
-            res.append([int(i) for i in np.nonzero(bound >= float(fl) - _SLACK)[0] if int(i) not in done])
+                covering = int(np.searchsorted(np.cumsum(n[order]), ITEMS_PER_RESULT * int(want))) + 1
+                res.append(order[:max(n_probe, covering)].tolist())
+            else:
+                bound = np.cos(np.maximum(0.0, np.arccos(sims) - r))
+                res.append(np.nonzero(bound >= threshold - _SLACK)[0].tolist())
         return pd.Series(res)
 
-    none = F.lit(None)
-    return df.withColumn("_lists", visit(F.col(vec_col), (k if k is not None else none).cast("int"),
-                                         (floor if floor is not None else none).cast("double"),
-                                         skip if skip is not None else none.cast("array<int>")))
-
-
-#: A request first visits lists holding at least this many rows per requested result.
-ITEMS_PER_RESULT = 4
-#: Rounding allowance when comparing a list's bound with a score.
-_SLACK = 1e-9
+    return df.withColumn("_lists", visit(F.col(vec_col), k.cast("int")))
 
 
 def ivf_search(queries: DataFrame, items: DataFrame, q_id: list[str], q_vec: str, i_cols: list[str],
@@ -171,16 +163,19 @@ def ivf_search(queries: DataFrame, items: DataFrame, q_id: list[str], q_vec: str
                n_probe: int | None = None, seed: int = 7) -> DataFrame:
     """:func:`drivelake.operators.similarity.blocked_search` through an IVF index.
 
-    Top-k runs in two rounds: the nearest lists give a first top-k per query, whose k-th
-    score then rules out every list that cannot beat it; only the remaining lists are
-    visited in the second round. Threshold search visits just the lists that can hold a
-    row at or above the threshold. Rows without a usable vector are left out.
+    Top-k visits the ``n_probe`` lists nearest to each query (default: the square root of
+    the number of lists), so a near row in an unvisited list can be missed. Threshold
+    search visits just the lists that can hold a row at or above the threshold. Rows
+    without a usable vector are left out.
+
+    A list's rows are copied only for the queries that visit that list, once per
+    ``QUERY_BLOCK`` of them, and lists nobody visits are not shuffled at all.
     """
     ship_package(items.sparkSession)
     centres = train_lists(items, i_vec, n_lists, seed)
     n_lists = centres.shape[0]
     if n_probe is None:
-        n_probe = max(1, int(math.ceil(n_lists / 4)))
+        n_probe = int(math.ceil(math.sqrt(n_lists)))
     placed = _assign(items.select(*i_cols, i_vec), i_vec, centres)
     stats = placed.groupBy("_list").agg(F.count(F.lit(1)).alias("_n"), F.min("_cos").alias("_min_cos"))
     # n_lists rows: list sizes and radii steer which lists each query visits.
@@ -189,53 +184,39 @@ def ivf_search(queries: DataFrame, items: DataFrame, q_id: list[str], q_vec: str
         counts[row["_list"]] = row["_n"]
         # A small allowance keeps the radius safe against rounding in the cosines.
         radius[row["_list"]] = math.acos(max(-1.0, min(1.0, row["_min_cos"]))) + 1e-6
-    subs = F.broadcast(stats.select(  # one row per list: n_lists rows, a fixed bound
-        "_list", F.greatest(F.lit(1), F.ceil(F.col("_n") / ITEM_BLOCK)).cast("int").alias("_subs")))
-    placed = placed.join(subs, "_list").withColumn("_sub", F.pmod(F.xxhash64(*i_cols), F.col("_subs")).cast("int"))
-    qb = max(1, math.ceil(queries.count() / QUERY_BLOCK))
-    # Cogroup keys (_list, _sub, _qb) are ints on both sides, so equal keys hash alike.
-    placed = (placed.drop("_subs", "_cos").withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-              .withColumnRenamed(i_vec, "_ivec"))
     q_keep = list(dict.fromkeys([*q_id, *([k_col] if k_col else []), *[a for a, _ in exclude_same]]))
+    want = F.col(k_col) if k_col else F.lit(k)
+    visiting = _visits(queries.select(*q_keep, q_vec), q_vec, centres, radius, counts, n_probe, want, threshold)
+    # Read twice below, to size the cells and to fill them.
+    visiting = visiting.withColumn("_list", F.explode("_lists")).drop("_lists").checkpoint()
+    visitors = visiting.groupBy("_list").agg(F.count(F.lit(1)).alias("_visitors"))
+    cells = F.broadcast(stats.join(visitors, "_list").select(  # one row per list: n_lists rows, a fixed bound
+        "_list", F.ceil(F.col("_n") / ITEM_BLOCK).cast("int").alias("_subs"),
+        F.ceil(F.col("_visitors") / QUERY_BLOCK).cast("int").alias("_qbs")))
+    # Cogroup keys (_list, _sub, _qb) are ints on both sides, so equal keys hash alike.
+    keys = ["_list", "_sub", "_qb"]
+    placed = (placed.drop("_cos").withColumnRenamed(i_vec, "_ivec").join(cells, "_list")
+              .withColumn("_sub", F.pmod(F.xxhash64(*i_cols), F.col("_subs")).cast("int"))
+              .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_qbs") - 1))).drop("_subs", "_qbs"))
+    probes = (visiting.withColumnRenamed(q_vec, "_qvec").join(cells, "_list")
+              .withColumn("_qb", F.pmod(F.xxhash64(*q_id), F.col("_qbs")).cast("int"))
+              .withColumn("_sub", F.explode(F.sequence(F.lit(0), F.col("_subs") - 1))).drop("_subs", "_qbs"))
     q_fields = {f.name: f for f in queries.schema.fields}
     i_fields = {f.name: f for f in items.schema.fields}
     schema = T.StructType([*[q_fields[c] for c in q_id], *[i_fields[c] for c in i_cols],
                            T.StructField("similarity", T.DoubleType())])
     excl = list(exclude_same)
-    keys = ["_list", "_sub", "_qb"]
 
     def cell(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
         return _cell_top_k(qpdf, ipdf, q_id, i_cols, tie, k_col, k, excl, threshold)
 
-    def search_lists(visiting: DataFrame) -> DataFrame:
-        probes = (visiting.withColumn("_list", F.explode("_lists")).drop("_lists")
-                  .join(subs, "_list")
-                  .withColumn("_sub", F.explode(F.sequence(F.lit(0), F.col("_subs") - 1))).drop("_subs")
-                  .withColumn("_qb", F.pmod(F.xxhash64(*q_id), F.lit(qb)).cast("int"))
-                  .withColumnRenamed(q_vec, "_qvec"))
-        return probes.groupBy(*keys).cogroup(placed.groupBy(*keys)).applyInPandas(cell, schema=schema)
-
-    base = queries.select(*q_keep, q_vec)
+    found = probes.groupBy(*keys).cogroup(placed.groupBy(*keys)).applyInPandas(cell, schema=schema)
     if threshold is not None:
-        return search_lists(_visits(base, q_vec, centres, radius, counts, n_probe, None, F.lit(threshold), None))
-    want = F.col(k_col) if k_col else F.lit(k)
+        return found
     order = Window.partitionBy(*q_id).orderBy(F.desc_nulls_last("similarity"), *[F.asc_nulls_last(c) for c in tie])
-
-    def top(cand: DataFrame) -> DataFrame:
-        ranked = cand.withColumn("rank", F.row_number().over(order).cast("int"))
-        limits = base.select(*q_id, want.alias("_k"))
-        return ranked.join(limits, q_id).where(F.col("rank") <= F.col("_k")).drop("_k")
-
-    # Both round-one results feed two consumers; checkpointing them (to the shared
-    # checkpoint folder) runs round one once and cuts its lineage.
-    first_lists = _visits(base, q_vec, centres, radius, counts, n_probe, want, None, None).checkpoint()
-    first = top(search_lists(first_lists)).checkpoint()
-    kth = first.groupBy(*q_id).agg(F.count(F.lit(1)).alias("_got"), F.min("similarity").alias("_kth"))
-    second = (first_lists.withColumnRenamed("_lists", "_done").join(kth, q_id, "left")
-              .withColumn("_floor", F.when(F.col("_got") >= want, F.col("_kth")).otherwise(F.lit(-2.0))))
-    second = _visits(second, q_vec, centres, radius, counts, n_probe, None, F.col("_floor"), F.col("_done"))
-    second = second.drop("_done", "_got", "_kth", "_floor")
-    return top(first.drop("rank").unionByName(search_lists(second)))
+    ranked = found.withColumn("rank", F.row_number().over(order).cast("int"))
+    return (ranked.join(queries.select(*q_id, want.alias("_k")), q_id)
+            .where(F.col("rank") <= F.col("_k")).drop("_k"))
 
 
 def approx_vector_top_k(search_log: DataFrame, index: DataFrame, n_lists: int | None = None,
