@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from drivelake.operators import (approx, encoders, ingest, logs, quality, search, segments, signals, stored,
-                                 windows)
+                                 tracks, windows)
 from drivelake.session import scratch_path
 from drivelake.sources.warehouse import Warehouse
 
@@ -178,9 +178,28 @@ def gps_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     return quality.gps_coverage_gaps(_wh(spark, root).read("gps_log"))
 
 
+def trip_summary_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mileage report per vehicle."""
+    return tracks.trip_summary_by_day(_wh(spark, root).read("gps_log"))
+
+
+def braking_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Braking episodes with the speed and place at which they began."""
+    w = _wh(spark, root)
+    return tracks.braking_episodes(w.read("can_log"), w.read("gps_log"))
+
+
+def integrate_time_series(spark: SparkSession, root: str) -> DataFrame:
+    """GPS fixes with the CAN values known at each, stored as a dataset and read back."""
+    w = _wh(spark, root)
+    path = scratch_path(spark, "integrated")
+    tracks.integrate_time_series(w.read("gps_log"), w.read("can_log")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def vehicle_trips(spark: SparkSession, root: str) -> DataFrame:
     """Trips per vehicle split at GPS gaps over five minutes, with duration and length."""
-    return quality.vehicle_trips(_wh(spark, root).read("gps_log"))
+    return tracks.vehicle_trips(_wh(spark, root).read("gps_log"))
 
 
 def daily_vehicle_activity(spark: SparkSession, root: str) -> DataFrame:

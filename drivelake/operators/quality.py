@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from drivelake.functions.numbers import nan_to_null
 from drivelake.functions.timecols import epoch_micros
 from drivelake.operators import sequences
-from drivelake.operators.joins import join_small
 from drivelake.operators import signals as sig
 from drivelake.operators import windows as win
 
@@ -133,51 +132,3 @@ def speed_consistency(gps: DataFrame, can: DataFrame, length: int = win.WINDOW_S
     return (j.where(F.col("speed_mean").isNotNull() & F.col("can_speed_mean").isNotNull())
             .select("vehicle_id", "chunk_id", F.col("speed_mean").alias("gps_speed_mean"), "can_speed_mean",
                     (F.col("can_speed_mean") - F.col("speed_mean")).alias("diff")))
-
-
-#: Mean Earth radius in kilometres (IUGG).
-EARTH_RADIUS_KM = 6371.0088
-
-
-def haversine_km(lat1: F.Column, lon1: F.Column, lat2: F.Column, lon2: F.Column) -> F.Column:
-    """Great-circle distance in kilometres between two points given in degrees."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dlat, dlon = p2 - p1, F.radians(lon2) - F.radians(lon1)
-    h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
-
-
-def vehicle_trips(gps: DataFrame, gap_s: float = 300.0) -> DataFrame:
-    """Trips per vehicle: runs of valid fixes with no gap longer than ``gap_s`` seconds.
-
-    Valid fixes have a vehicle and a position that is neither missing, NaN nor (0, 0);
-    repeated fixes count once. Per trip: ``trip_idx`` (0, 1, ... in time order), first and
-    last time, fix count, duration and the haversine length of the path in kilometres.
-
-    Consecutive fixes come from hour buckets plus bucket boundaries, and each fix finds
-    its trip from the vehicle's sorted list of trip starts (one per long gap, so bounded by
-    the time span), broadcast under a size check: no task ever orders a whole vehicle.
-    """
-    valid = (F.col("vehicle_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-             & ~F.isnan("lat") & ~F.isnan("lon") & ~((F.col("lat") == 0.0) & (F.col("lon") == 0.0)))
-    fixes = gps.where(valid).select("vehicle_id", F.struct("ts", "lat", "lon").alias("_p")).distinct()
-    pairs = sequences.consecutive_pairs(fixes, ["vehicle_id"], "_p", F.date_trunc("hour", F.col("_p.ts")))
-    step_s = (epoch_micros(F.col("next.ts")) - epoch_micros(F.col("prev.ts"))) / F.lit(1_000_000.0)
-    pairs = pairs.withColumn("_dt", step_s)
-    starts = (pairs.where(F.col("_dt") > F.lit(float(gap_s)))
-              .groupBy("vehicle_id").agg(F.array_sort(F.collect_list(F.col("next.ts"))).alias("_starts")))
-
-    def trip_of(ts: F.Column) -> F.Column:
-        return F.coalesce(F.size(F.filter(F.col("_starts"), lambda s: s <= ts)), F.lit(0)).cast("int")
-
-    placed = join_small(fixes, starts, "vehicle_id", "left").withColumn("trip_idx", trip_of(F.col("_p.ts")))
-    trips = placed.groupBy("vehicle_id", "trip_idx").agg(
-        F.min("_p.ts").alias("start_ts"), F.max("_p.ts").alias("end_ts"), F.count(F.lit(1)).alias("n_fixes"))
-    steps = (join_small(pairs.where(F.col("_dt") <= F.lit(float(gap_s))), starts, "vehicle_id", "left")
-             .withColumn("trip_idx", trip_of(F.col("next.ts")))
-             .withColumn("_km", haversine_km(F.col("prev.lat"), F.col("prev.lon"), F.col("next.lat"), F.col("next.lon"))))
-    length = steps.groupBy("vehicle_id", "trip_idx").agg(F.sum("_km").alias("distance_km"))
-    out = trips.join(length, ["vehicle_id", "trip_idx"], "left")
-    duration = (epoch_micros("end_ts") - epoch_micros("start_ts")) / F.lit(1_000_000.0)
-    return out.select("vehicle_id", "trip_idx", "start_ts", "end_ts", "n_fixes", duration.alias("duration_s"),
-                      F.coalesce("distance_km", F.lit(0.0)).alias("distance_km"))

@@ -142,13 +142,3 @@ def test_heading_change_takes_the_short_arc(spark):
     out = segments.segment_heading_change(gps_df(spark, rows)).orderBy("chunk_id").first()
     assert out["chunk_id"] == 0 and out["n_headings"] == 4
     assert out["heading_change"] == pytest.approx(2.0 + 2.0 + 5.0)
-
-
-def test_trips_split_at_long_gaps_and_skip_bogus_fixes(spark):
-    from drivelake.operators import quality
-    rows = [(T0 + timedelta(seconds=s), "v", 35.0 + 0.001 * i, 139.0, 40.0, 0.0)
-            for i, s in enumerate([0, 10, 20, 400, 410])]
-    rows += [(T0 + timedelta(seconds=5), "v", 0.0, 0.0, 40.0, 0.0), (T0, None, 35.0, 139.0, 1.0, 1.0)]
-    trips = quality.vehicle_trips(gps_df(spark, rows)).orderBy("trip_idx").collect()
-    assert [(t["trip_idx"], t["n_fixes"], t["duration_s"]) for t in trips] == [(0, 3, 20.0), (1, 2, 10.0)]
-    assert trips[0]["distance_km"] == pytest.approx(2 * 0.001 * math.pi / 180 * 6371.0088, rel=1e-6)
