@@ -1,25 +1,18 @@
-"""Join helpers that broadcast only sides of a checked size."""
+"""Join with an aggregate-sized table whose real size decides how the join runs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-#: Largest row count broadcast by :func:`join_small`. Small tables here are per vehicle,
-#: per recording or per window rows of a few hundred bytes, so this caps a broadcast at
-#: tens of megabytes.
-BROADCAST_MAX_ROWS = 200_000
 
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``small``, a table of one row per vehicle, recording or window.
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` with an aggregate-sized ``small`` side.
-
-    ``small`` is cached and counted; under ``max_rows`` it is broadcast, so ``big`` is
-    never shuffled (a hot key in ``big`` then costs nothing). Above it the join is a
-    shuffle join, and adaptive execution splits skewed partitions.
+    ``small`` is computed once and cached, so Spark plans the join with its measured size
+    instead of an estimate: under ``spark.sql.autoBroadcastJoinThreshold`` bytes it is
+    broadcast and ``big`` is never shuffled. Above that, both sides are shuffled and adaptive
+    execution splits skewed partitions.
     """
     small = small.cache()
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
+    small.count()
     return big.join(small, on, how)

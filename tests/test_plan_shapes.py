@@ -1,6 +1,7 @@
 """Physical plan shapes that matter at scale, and results that do not depend on layout."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_dir
 from drivelake.operators import logs, quality, search, segments, signals, windows
@@ -78,3 +79,17 @@ def test_results_do_not_depend_on_partitioning(spark, wh):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert base == shuffled == single
     assert gaps_one == rows(quality.gps_coverage_gaps(gps.repartition(5)))
+
+
+def test_only_small_tables_are_broadcast(spark):
+    from drivelake.operators.joins import join_small
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(50).select(F.col("id").alias("k"), F.lit("x").alias("v"))
+    wide = spark.range(2000).select(F.col("id").alias("k"), F.sha2(F.col("id").cast("string"), 512).alias("v"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "6000")
+    try:
+        plans = [join_small(big, t, "k")._jdf.queryExecution().sparkPlan().toString() for t in (small, wide)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in plans[0] and "BroadcastHashJoin" not in plans[1]
