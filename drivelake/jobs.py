@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from drivelake.operators import (approx, encoders, ingest, logs, quality, search, segments, signals, stored,
                                  tracks, windows)
+from drivelake.plans import index
 from drivelake.session import scratch_path
 from drivelake.sources.warehouse import Warehouse
 
@@ -106,6 +107,12 @@ def pivot_signal_stats(spark: SparkSession, root: str) -> DataFrame:
     return signals.pivot_signal_stats(w.read("gps_log"), w.read("can_log"))
 
 
+def segment_spectrum(spark: SparkSession, root: str) -> DataFrame:
+    """Oscillation of each CAN signal per kept segment and frequency."""
+    w = _wh(spark, root)
+    return signals.segment_spectrum(w.read("gps_log"), w.read("can_log"))
+
+
 def signal_outliers(spark: SparkSession, root: str) -> DataFrame:
     """CAN readings more than three standard deviations from their segment mean."""
     w = _wh(spark, root)
@@ -298,7 +305,7 @@ def search_segments(spark: SparkSession, root: str) -> DataFrame:
     log = w.read("search_log")
     first = log.orderBy("request_id").select("q").first()
     q = first["q"] if first else ""
-    return search.search_segments(w.read("segment_index"), q, encoders.default_encoder(spark), known_vectors=log)
+    return search.search_segments(index.read_index(w), q, encoders.default_encoder(spark), known_vectors=log)
 
 
 def batch_vector_search(spark: SparkSession, root: str) -> DataFrame:

@@ -14,8 +14,9 @@ Two implementations share one interface, ``encode(df, text_col, out_col)``:
   are available.
 
 :func:`default_encoder` picks the ONNX encoder when the session names a model folder in
-``spark.drivelake.encoder.dir``, and the hashing encoder otherwise. An index records the
-encoder name in nothing but its vectors, so build and query with the same encoder.
+``spark.drivelake.encoder.dir``, and the hashing encoder otherwise. Vectors of different
+encoders cannot be compared, so a vector column carries the name of its encoder in its
+metadata, which Parquet files keep (:func:`encoder_of`).
 """
 
 from __future__ import annotations
@@ -40,6 +41,15 @@ MAX_TOKENS = 256
 BATCH_SIZE = 32
 
 
+#: Metadata key of a vector column that names its encoder.
+ENCODER_KEY = "encoder"
+
+
+def encoder_of(df: DataFrame, column: str = "vector") -> str | None:
+    """Name of the encoder that gave a vector column, if it is recorded."""
+    return df.schema[column].metadata.get(ENCODER_KEY)
+
+
 _TOKEN = re.compile(r"[^\W_]+")
 
 
@@ -74,7 +84,7 @@ class HashingEncoder:
         def embed(texts: pd.Series) -> pd.Series:
             return pd.Series(hash_texts([None if pd.isna(t) else t for t in texts], dim))
 
-        return df.withColumn(out_col, embed(F.col(text_col)))
+        return df.withColumn(out_col, embed(F.col(text_col))).withMetadata(out_col, {ENCODER_KEY: self.name})
 
 
 _MODELS: dict[str, tuple] = {}
@@ -137,7 +147,7 @@ class OnnxSentenceEncoder:
                 res[i] = vecs[j].tolist()
             return pd.Series(res)
 
-        return df.withColumn(out_col, embed(F.col(text_col)))
+        return df.withColumn(out_col, embed(F.col(text_col))).withMetadata(out_col, {ENCODER_KEY: self.name})
 
 
 def default_encoder(spark: SparkSession):

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from drivelake import schemas
 from drivelake.functions.timecols import add_micros, epoch_micros
 from drivelake.operators.joins import join_small
+from drivelake.sources import csv_files
 from drivelake.sources import csv_lines as csv
 from drivelake.sources.warehouse import Warehouse
 
@@ -299,6 +300,33 @@ def ingest_recordings(warehouse: Warehouse) -> DataFrame:
                                          "recordings_loaded bigint, recordings_rejected bigint")
 
 
+def ingest_csv_folder(recordings: DataFrame, folder: str, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Load a folder of uploaded files ``can_<recording_id>.csv`` and ``gps_<recording_id>.csv``.
+
+    ``recordings`` gives each file's vehicle and start; a recording without a file loads
+    nothing. Both logs are replaced under the rules of :func:`ingest_can_csv` and
+    :func:`ingest_gps_csv`, and a log for which nothing loads keeps its rows. A folder
+    without such files raises ``FileNotFoundError`` and changes nothing.
+
+    Returns the loaded rows of both logs, told apart by ``table_name``, and the status per
+    recording, whose rejected rows list the quarantined files.
+    """
+    spark = warehouse.spark
+    spark.catalog.refreshByPath(folder)  # files may have come since an earlier load in this session
+    if not csv_files.has_files(spark, folder, "{can,gps}_*.csv"):
+        raise FileNotFoundError(f"no CAN or GPS file in {folder}")
+    loaded, statuses = [], []
+    for kind, schema in (("can", schemas.CAN_LOG), ("gps", schemas.GPS_LOG)):
+        table = f"{kind}_log"
+        n, status = store_log(recordings, csv_files.read_recording_lines(spark, folder, kind), kind, warehouse, table)
+        rows = spark.createDataFrame([], schema) if n is None else warehouse.read(table)
+        loaded.append(rows.withColumn("table_name", F.lit(table)))
+        statuses.append(status)
+    both = loaded[0].unionByName(loaded[1], allowMissingColumns=True)
+    return (both.select("table_name", "ts", "vehicle_id", "signal", "value", "lat", "lon", "speed", "heading"),
+            statuses[0].unionByName(statuses[1]))
+
+
 #: Hash buckets of vehicle ids in the partitioned CAN log layout.
 VEHICLE_BUCKETS = 256
 BUCKET_COLUMN = "vehicle_bucket"

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from drivelake.functions import vectors as vec
+from drivelake.operators.encoders import encoder_of
 from drivelake.operators.similarity import blocked_search
 from drivelake.session import ship_package
 
@@ -71,24 +72,25 @@ def search_segments(index: DataFrame, q: str, encoder, top_k: int = DEFAULT_TOP_
                     known_vectors: DataFrame | None = None) -> DataFrame:
     """Free-text search: encode ``q`` as given and return the ``top_k`` nearest segments.
 
-    The encoder must be the one that built the index; it runs on the workers through
-    Spark (loaded once per worker), so the query text never needs a driver-side model.
     ``known_vectors`` (columns ``q``, ``query_vec``, for example the search log) acts as an
     embedding cache: a text served before reuses the vector the service computed for it,
-    matched exactly, and only new texts are encoded.
+    matched exactly. Any other text is encoded on a worker, which needs the encoder whose
+    name is recorded on the index vectors; another one raises ``ValueError``.
     """
     check_top_k(top_k)
-    spark = index.sparkSession
-    text = spark.createDataFrame([(q,)], "text string")
-    probe = encoder.encode(text, "text", "probe")
+    probe = None
     if known_vectors is not None:
         # The earliest stored vector for exactly this text; the filter reaches the scan.
-        cached = (known_vectors.where((F.col("q") == F.lit(q)) & F.col("query_vec").isNotNull())
-                  .orderBy(*[c for c in ("request_id",) if c in known_vectors.columns]).limit(1)
-                  .select(F.col("q").alias("text"), F.col("query_vec").alias("_cached")))
-        probe = (probe.join(F.broadcast(cached), "text", "left")
-                 .withColumn("probe", F.coalesce("_cached", "probe")))
-    return vector_top_k(index, probe.select("probe"), top_k)
+        known = (known_vectors.where((F.col("q") == F.lit(q)) & F.col("query_vec").isNotNull())
+                 .orderBy(*[c for c in ("request_id",) if c in known_vectors.columns]).limit(1)
+                 .select(F.col("query_vec").alias("probe")))
+        probe = None if known.isEmpty() else known
+    if probe is None:
+        if encoder_of(index) != encoder.name:
+            raise ValueError(f"the index vectors come from encoder {encoder_of(index)!r}, not {encoder.name!r}")
+        text = index.sparkSession.createDataFrame([(q,)], "text string")
+        probe = encoder.encode(text, "text", "probe").select("probe")
+    return vector_top_k(index, probe, top_k)
 
 
 def valid_requests(search_log: DataFrame) -> DataFrame:

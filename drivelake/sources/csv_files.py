@@ -16,9 +16,18 @@ from pyspark.sql import functions as F
 from drivelake.operators.joins import join_small
 
 
-def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """``file_path``, ``line_no`` (0 = header) and ``line`` for every line of the files."""
-    raw = spark.read.text(paths).select(
+def has_files(spark: SparkSession, folder: str, names: str) -> bool:
+    """True if ``folder`` holds a file whose name matches the pattern ``names``."""
+    found = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
+    return not found.select("path").isEmpty()
+
+
+def read_csv_lines(spark: SparkSession, paths: str | list[str], names: str = "*") -> DataFrame:
+    """``file_path``, ``line_no`` (0 = header) and ``line`` for every line of the files.
+
+    ``names`` is a pattern for the file names; without a match there are no lines.
+    """
+    raw = spark.read.option("pathGlobFilter", names).text(paths, lineSep="\n").select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -30,3 +39,11 @@ def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     numbered = join_small(raw, offsets, ["file_path", "_block"])
     return numbered.select("file_path", (F.col("_offset") + F.col("_id") - F.col("_first")).cast("int").alias("line_no"),
                            "line")
+
+
+def read_recording_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Lines of the files ``<kind>_<recording_id>.csv`` in the layout of the line tables."""
+    recording = F.regexp_extract("file_path", rf"/{kind}_(\d+)\.csv$", 1).try_cast("long")
+    lines = read_csv_lines(spark, folder, f"{kind}_*.csv")
+    return (lines.select(recording.alias("recording_id"), "line_no", "line")
+            .where(F.col("recording_id").isNotNull()))

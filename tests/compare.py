@@ -8,8 +8,7 @@ import os
 from pathlib import Path
 
 import duckdb
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 TABLES = ("recordings", "can_csv_lines", "gps_csv_lines", "can_log", "gps_log", "segment_rows",
           "segment_index", "search_log")
@@ -20,46 +19,27 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
+def duckdb_table(folder: str, sql: str) -> pa.Table:
     con = duckdb.connect()
     for t in TABLES:
         path = Path(folder) / f"{t}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.sql(sql).to_arrow_table()
 
 
 def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
-    if isinstance(v, (np.floating,)):
-        f = float(v)
-        return None if math.isnan(f) else f
-    if isinstance(v, (np.integer,)):
-        return int(v)
-    if isinstance(v, np.ndarray):
-        return tuple(_norm(x) for x in v.tolist())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+    """Comparable form of a cell; NULL stays None and NaN stays NaN."""
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime().replace(tzinfo=None)
-    if isinstance(v, datetime.datetime):
-        return v
-    if isinstance(v, datetime.date):
+    if isinstance(v, list):
+        items = [_norm(x) for x in v]
+        # Maps arrive as (key, value) tuples in any order.
+        return tuple(sorted(items, key=lambda e: e[0]) if v and isinstance(v[0], tuple) else items)
+    if isinstance(v, tuple):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         return datetime.datetime(v.year, v.month, v.day)
-    if v is pd.NaT:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
     return v
 
 
@@ -68,8 +48,8 @@ def _key(row):
                  for x in row)
 
 
-def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in df[columns].itertuples(index=False, name=None)]
+def rows_of(table: pa.Table, columns: list[str]) -> list[tuple]:
+    return [tuple(_norm(r[c]) for c in columns) for r in table.select(columns).to_pylist()]
 
 
 def _close(a, b, rel: float, abs_: float) -> bool:
@@ -77,25 +57,25 @@ def _close(a, b, rel: float, abs_: float) -> bool:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         try:
+            if math.isnan(a) or math.isnan(b):
+                return math.isnan(a) and math.isnan(b)
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
         except (TypeError, ValueError):
             return False
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
-    if hasattr(a, "date") and hasattr(b, "date") and type(a) is not type(b):
-        return pd.Timestamp(a) == pd.Timestamp(b)
     return a == b
 
 
-def compare_frames(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, rel: float = 1e-9,
+def compare_tables(got: pa.Table, want: pa.Table, rel: float = 1e-9,
                    abs_: float = 1e-9) -> list[str]:
     """Differences between two results as text; an empty list means they agree."""
-    cols = list(spark_pdf.columns)
-    missing = [c for c in cols if c not in duck_pdf.columns]
+    cols = got.column_names
+    missing = [c for c in cols if c not in want.column_names]
     if missing:
         return [f"columns missing in oracle: {missing}"]
-    a = sorted(rows_of(spark_pdf, cols), key=_key)
-    b = sorted(rows_of(duck_pdf, cols), key=_key)
+    a = sorted(rows_of(got, cols), key=_key)
+    b = sorted(rows_of(want, cols), key=_key)
     if len(a) != len(b):
         return [f"row counts differ: spark {len(a)} vs oracle {len(b)}"]
     problems = []

@@ -169,3 +169,28 @@ def test_reload_rewrites_only_touched_buckets(spark, tmp_path):
                                                     (T0 + timedelta(milliseconds=100), "veh3", "speed", 8.0)]
     changed = [p.name for p in untouched if sorted(f.stat().st_mtime_ns for f in p.iterdir()) != stamps[p.name]]
     assert len(changed) == 1
+
+
+def test_folder_of_files_loads_like_the_line_tables(spark, tmp_path):
+    t0 = datetime(2024, 1, 1)
+    recordings = spark.createDataFrame(
+        [(1, "can", "a.csv", "v", t0, t0), (2, "gps", "b.csv", "v", t0, t0), (3, "can", "c.csv", "w", t0, t0),
+         (4, "can", "missing.csv", "w", t0, t0)], schemas.RECORDINGS)
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(FileNotFoundError):
+        ingest.ingest_csv_folder(recordings, str(folder), wh)
+    assert not wh.exists("can_log")
+    (folder / "can_1.csv").write_bytes(b"speed,other\r\n5,x\r\n\r\n,y\n")
+    (folder / "can_3.csv").write_bytes(b"speed\nfast\n")
+    (folder / "notes.txt").write_bytes(b"not an upload\n")
+    rows, status = ingest.ingest_csv_folder(recordings, str(folder), wh)
+    found = sorted((r["table_name"], r["ts"], r["vehicle_id"], r["signal"], r["value"]) for r in rows.collect())
+    assert found == [("can_log", t0, "v", "speed", 5.0),
+                     ("can_log", t0 + timedelta(milliseconds=100), "v", "speed", 0.0)]
+    assert {r["recording_id"]: r["status"] for r in status.collect()} == {
+        1: "ok", 2: "empty", 3: "rejected", 4: "empty"}
+    (folder / "gps_2.csv").write_bytes(b"latitude,lon\n1.5,2.5\n")
+    rows, _ = ingest.ingest_csv_folder(recordings, str(folder), wh)
+    assert [(r["lat"], r["lon"], r["speed"]) for r in rows.where("table_name = 'gps_log'").collect()] == [(1.5, 2.5, 0.0)]

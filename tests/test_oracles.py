@@ -2,7 +2,7 @@
 
 import pytest
 
-from compare import compare_frames, data_dir, duckdb_frame
+from compare import compare_tables, data_dir, duckdb_table
 from drivelake import jobs
 from drivelake.operators import ingest
 from drivelake.oracles import ORACLE_SQL
@@ -29,6 +29,6 @@ def _run(spark, name, folder, tmp_path):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_oracle(spark, name, scale, tmp_path):
     folder = data_dir(scale)
-    got = _run(spark, name, folder, tmp_path).toPandas()
-    want = duckdb_frame(folder, ORACLE_SQL[name])
-    assert compare_frames(got, want, rel=1e-9, abs_=1e-9) == []
+    got = _run(spark, name, folder, tmp_path).toArrow()
+    want = duckdb_table(folder, ORACLE_SQL[name])
+    assert compare_tables(got, want, rel=1e-9, abs_=1e-9) == []

@@ -36,6 +36,22 @@ def test_merged_index_equals_rebuilt_index(spark, tmp_path):
     assert _rows(again) == _rows(rebuilt)
 
 
+def test_merge_after_a_change_of_encoder_computes_all_vectors_anew(spark, tmp_path):
+    class OtherEncoder(encoders.HashingEncoder):
+        name = "other"
+
+        def encode(self, df, text_col, out_col="vector"):
+            found = df.withColumn(out_col, F.array(F.lit(1.0).cast("float")))
+            return found.withMetadata(out_col, {encoders.ENCODER_KEY: self.name})
+
+    wh = _copy(spark, ["segment_rows", "segment_index"], tmp_path)
+    index.incremental_segment_index(wh, encoders.HashingEncoder())
+    assert encoders.encoder_of(index.read_index(wh)) == "hashing-384"
+    changed = index.incremental_segment_index(wh, OtherEncoder())
+    assert changed.where(F.size("vector") != 1).isEmpty() and not changed.isEmpty()
+    assert encoders.encoder_of(index.read_index(wh)) == "other"
+
+
 def test_build_index_keeps_old_rows_without_segments(spark, tmp_path):
     wh = _copy(spark, ["segment_index"], tmp_path)
     spark.createDataFrame([], schemas.SEGMENT_ROWS).write.parquet(wh.path("segment_rows"))

@@ -197,10 +197,13 @@ def test_search_reuses_logged_vectors(spark, random_index):
                                  (2, datetime(2024, 3, 5), "other", 5, None)], schemas.SEARCH_LOG)
     top = search.search_segments(index, "known text", encoders.HashingEncoder(), 1, known_vectors=log).first()
     assert (top["vehicle_id"], top["chunk_id"]) == ("v1", 7) and top["similarity"] == pytest.approx(1.0)
-    # A text without a stored vector goes to the encoder, whose 384 floats do not fit
-    # this 8-wide index: the width check stops the search.
+    # A text without a stored vector needs the encoder of the index.
+    with pytest.raises(ValueError, match="not 'hashing-384'"):
+        search.search_segments(index, "other", encoders.HashingEncoder(), 3, known_vectors=log)
+    # This index claims that encoder, but its 8-wide vectors do not fit: the width check stops the search.
+    claimed = index.withMetadata("vector", {encoders.ENCODER_KEY: "hashing-384"})
     with pytest.raises(Exception, match="width mismatch"):
-        search.search_segments(index, "other", encoders.HashingEncoder(), 3, known_vectors=log).collect()
+        search.search_segments(claimed, "other", encoders.HashingEncoder(), 3, known_vectors=log).collect()
 
 
 def test_model_encoder_mean_pools_and_normalises(tmp_path):
