@@ -6,13 +6,9 @@ return is ignored and empty lines are skipped. Parsing stays in JVM expressions:
 quote-aware split and a per-field unquote.
 
 Row positions (``row_idx``) count the non-empty data lines before a line. Line numbers are
-dense, so a position is ``line_no - 1`` minus the empty lines before it. Empty lines are
-rare: when every recording has at most ``GAP_LIMIT`` of them, their sorted line numbers
-(one small array per recording, broadcast under a size check) give each position without
-any shuffle of the lines. Otherwise positions come from a two-level prefix count in which
-no task ever sorts a whole recording: lines are cut into fixed blocks of ``line_no``,
-block counts give each block's offset (a running sum over one row per block), and lines
-are ranked only within their block.
+dense, so a position is ``line_no - 1`` minus the empty lines before it. Those are known from
+one row per block of lines: how many came in earlier blocks, and which lines of this block
+are empty. No line is sorted or compared with lines of other blocks.
 """
 
 from __future__ import annotations
@@ -28,10 +24,8 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None",
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 #: A comma outside double quotes.
 _FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-#: Lines per block of the two-level row count.
-ROW_BLOCK = 1 << 17
-#: Most empty lines per recording handled by the shuffle-free position count.
-GAP_LIMIT = 4096
+#: Lines per block of the row count.
+ROW_BLOCK = 1 << 14
 
 
 def clean_line(line: Column) -> Column:
@@ -78,39 +72,18 @@ def data_lines(lines: DataFrame) -> DataFrame:
             .where(F.col("text") != ""))
 
 
-def with_row_idx(data: DataFrame, block: int = ROW_BLOCK) -> DataFrame:
-    """Add ``row_idx``: the 0-based position of each data line within its recording."""
-    blk = F.expr(f"line_no div {int(block)}")
-    data = data.withColumn("_block", blk)
-    counts = data.groupBy("recording_id", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("recording_id").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select("recording_id", "_block",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("recording_id", "_block").orderBy("line_no")
-    ranked = data.withColumn("_rank", F.row_number().over(within))
-    return (join_small(ranked, offsets, ["recording_id", "_block"])
-            .withColumn("row_idx", (F.col("_offset") + F.col("_rank") - 1).cast("long"))
-            .drop("_block", "_offset", "_rank"))
-
-
-def numbered_data_lines(lines: DataFrame, block: int = ROW_BLOCK, gap_limit: int = GAP_LIMIT) -> DataFrame:
+def numbered_data_lines(lines: DataFrame, block: int = ROW_BLOCK) -> DataFrame:
     """Non-empty data lines (``recording_id``, ``line_no``, ``text``) with ``row_idx``."""
-    data = data_lines(lines)
-    empty = (lines.where(F.col("line_no") > 0)
-             .where(clean_line(F.col("line")) == "").select("recording_id", "line_no"))
-    per_file = empty.groupBy("recording_id").agg(F.count(F.lit(1)).alias("_n"))
-    worst = per_file.agg(F.max("_n")).first()[0]
-    if worst is None:
-        return data.withColumn("row_idx", (F.col("line_no") - 1).cast("long"))
-    if worst > gap_limit:
-        return with_row_idx(data, block)
-    # At most gap_limit entries per recording: a bounded array per file.
-    gaps = empty.groupBy("recording_id").agg(F.array_sort(F.collect_list("line_no")).alias("_gaps"))
-    before = F.size(F.filter(F.col("_gaps"), lambda g: g < F.col("line_no")))
-    return (join_small(data, gaps, "recording_id", "left")
-            .withColumn("row_idx", (F.col("line_no") - 1 - F.coalesce(before, F.lit(0))).cast("long"))
-            .drop("_gaps"))
+    blk = F.expr(f"line_no div {int(block)}").alias("_block")
+    empty = (F.col("line_no") > 0) & (clean_line(F.col("line")) == "")
+    # collect_list skips the NULLs of other lines, so a list has at most ``block`` numbers.
+    gaps = lines.groupBy("recording_id", blk).agg(F.collect_list(F.when(empty, F.col("line_no"))).alias("_gaps"))
+    earlier = Window.partitionBy("recording_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = gaps.withColumn("_before", F.coalesce(F.sum(F.size("_gaps")).over(earlier), F.lit(0)))
+    here = F.size(F.filter("_gaps", lambda g: g < F.col("line_no")))
+    return (join_small(data_lines(lines).select("*", blk), gaps, ["recording_id", "_block"])
+            .withColumn("row_idx", (F.col("line_no") - 1 - F.col("_before") - here).cast("long"))
+            .select("recording_id", "line_no", "text", "row_idx"))
 
 
 def row_ordinals(lines: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def lines(spark, files):
 
 def test_quoted_fields_carriage_returns_and_empty_lines(spark):
     df = lines(spark, {1: ['a,b,"c,d",e\r', '', 'x,"y ""q""",,z\r', '\r', '1,2']}).where("line_no > 0")
-    parsed = (csv_lines.with_row_idx(csv_lines.data_lines(df))
+    parsed = (csv_lines.numbered_data_lines(df)
               .select("line_no", "row_idx", csv_lines.split_fields(F.col("text")).alias("f"))
               .orderBy("line_no").collect())
     assert [(r["line_no"], r["row_idx"]) for r in parsed] == [(2, 0), (4, 1)]
@@ -37,7 +37,7 @@ def test_quoted_fields_carriage_returns_and_empty_lines(spark):
 def test_row_positions_span_blocks(spark):
     body = ["h"] + [("" if i % 7 == 0 else str(i)) for i in range(1, 300)]
     df = lines(spark, {5: body})
-    got = csv_lines.with_row_idx(csv_lines.data_lines(df), block=16).orderBy("line_no").collect()
+    got = csv_lines.numbered_data_lines(df, block=16).orderBy("line_no").collect()
     expected = [i for i in range(1, 300) if i % 7 != 0]
     assert [r["line_no"] for r in got] == expected
     assert [r["row_idx"] for r in got] == list(range(len(expected)))
@@ -143,11 +143,11 @@ def test_row_position_methods_agree(spark):
             8: ["h"] + [str(i) for i in range(1, 50)],
             9: ["h", "", "\r", "1"]}
     df = lines(spark, body)
-    by_gaps = sorted(tuple(r) for r in csv_lines.numbered_data_lines(df).select("recording_id", "line_no", "row_idx").collect())
-    by_blocks = sorted(tuple(r) for r in csv_lines.numbered_data_lines(df, block=8, gap_limit=3)
+    whole = sorted(tuple(r) for r in csv_lines.numbered_data_lines(df).select("recording_id", "line_no", "row_idx").collect())
+    by_blocks = sorted(tuple(r) for r in csv_lines.numbered_data_lines(df, block=8)
                        .select("recording_id", "line_no", "row_idx").collect())
-    assert by_gaps == by_blocks
-    assert [r for r in by_gaps if r[0] == 9] == [(9, 3, 0)]
+    assert whole == by_blocks
+    assert [r for r in whole if r[0] == 9] == [(9, 3, 0)]
     no_gaps = csv_lines.numbered_data_lines(lines(spark, {8: body[8]})).collect()
     assert sorted(r["row_idx"] for r in no_gaps) == list(range(49))
 
