@@ -7,6 +7,7 @@ new files. Jobs return the sink read back as a batch DataFrame.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +23,12 @@ def _batch_dir(sink: str, batch_id: int) -> str:
 
 
 def _read_batches(spark: SparkSession, sink: str, schema) -> DataFrame:
+    """The rows of all batches; none before the first batch has written."""
     try:
         return spark.read.schema(schema).parquet(sink)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -109,9 +113,11 @@ def stream_ingest_recordings(spark: SparkSession, recordings_source: str, can_li
     def load(batch: DataFrame, batch_id: int) -> None:
         recs = batch.cache()
         ids = recs.select("recording_id")
+        # The range of ids reaches the Parquet scan, which then skips the lines of other uploads.
+        first, last = ids.agg(F.min("recording_id"), F.max("recording_id")).first()
         statuses = []
         for kind, lines, sink in (("can", can_lines, can_sink), ("gps", gps_lines, gps_sink)):
-            batch_lines = join_small(lines, ids, "recording_id", "left_semi")
+            batch_lines = join_small(lines.where(F.col("recording_id").between(first, last)), ids, "recording_id", "left_semi")
             staged = Warehouse(spark, _batch_dir(sink, batch_id))
             # The batch's own folder: a replayed batch rewrites it instead of adding rows.
             _, status = ingest.store_log(recs, batch_lines, kind, staged, "rows")
