@@ -43,12 +43,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and its edited text, and search near ones for each twentieth.
 
-    ``n_near`` is the number of other documents within 3 of 128 bits, for ids divisible by 20.
+    For ids divisible by 20, ``n_near`` is the number of other documents as near as near copies
+    are, and ``near`` has their fingerprints; the ``fingerprint`` column tells whose these are.
     """
     prints = staged(simhash.edit_stability(read_table(spark, folder, "documents"), staged), "fingerprints")
-    near = simhash.count_near(prints.select("fingerprint", (F.pmod("doc_id", F.lit(20)) == 0).alias("queried")))
+    queried = F.pmod("doc_id", F.lit(20)) == 0
+    near = simhash.count_near(prints.select("fingerprint", queried.alias("queried")), simhash.NEAR_COPY)
     return prints.join(near, "fingerprint", "left").select(
-        *prints.columns, F.when(F.pmod("doc_id", F.lit(20)) == 0, F.col("n_near")).alias("n_near"))
+        *prints.columns, *[F.when(queried, F.col(c)).alias(c) for c in ("n_near", "near")])
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,18 +9,23 @@ half turn.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from drivelake.llm.common import STEP, mixed, texts_of, word_hashes
+from drivelake.llm.common import STEP, mixed, staged, texts_of, word_hashes
 
 BITS = 128
 #: Terms per block of the vote, and the word length from which terms weigh alike.
 BLOCK, LONG_WORD = 4096, 12
+#: Texts that share four fifths of their five-word runs rarely differ in more bits than this.
+NEAR_COPY = 23
+#: Blocks of 16 bits in a fingerprint, and the least number and largest size of search shards.
+PARTS, SHARDS, SHARD = BITS // 16, 32, 1 << 19
 
 
 def fingerprint(text: str) -> bytes:
@@ -142,28 +147,74 @@ def edit_stability(docs: DataFrame, stage) -> DataFrame:
     return walked.where("edge is null").union(closed).drop("edge", "text")
 
 
-def _half(fingerprint: str, k: int) -> Column:
-    """32 bits of a hexadecimal fingerprint as a number."""
-    return F.conv(F.substring(fingerprint, 8 * k + 1, 8), 16, 10).cast("long")
+def _flips(radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks and changes to them, of which two fingerprints within ``radius`` bits show one.
+
+    If block k differed in more than (radius - k) // PARTS bits, for every k, the whole would
+    differ in more than ``radius``.
+    """
+    flips = [(k, sum(1 << b for b in bits)) for k in range(PARTS)
+             for n in range((radius - k) // PARTS + 1) for bits in combinations(range(16), n)]
+    return np.array([k for k, _ in flips], np.int64), np.array([f for _, f in flips], np.uint16)
+
+
+def near_positions(prints: np.ndarray, wanted: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+    """For each row of ``wanted``, the positions of all rows of ``prints`` within ``radius`` bits.
+
+    Both have two 64-bit numbers a row. ``prints`` is kept once per block of 16 bits, sorted by it.
+    """
+    n, keys, parts = len(prints), np.arange((1 << 16) + 1), prints.view(np.uint16)
+    orders = [np.argsort(parts[:, k], kind="stable") for k in range(PARTS)]
+    starts = np.concatenate([k * n + np.searchsorted(parts[o, k].astype(np.int64), keys) for k, o in enumerate(orders)])
+    order, (block, flip) = np.concatenate(orders), _flips(radius)
+    tables = prints[order]
+    offset = block * len(keys)
+    for one in wanted:
+        at = offset + (one.view(np.uint16)[block] ^ flip)
+        first, size = starts[at], starts[at + 1] - starts[at]
+        ends = np.cumsum(size)
+        if ends[-1] < n:
+            some = np.repeat(first - ends + size, size) + np.arange(ends[-1])
+            apart = np.bitwise_count(tables[some] ^ one)
+            yield np.unique(order[some[apart[:, 0] + apart[:, 1] <= radius]])
+        else:
+            apart = np.bitwise_count(prints ^ one)
+            yield np.flatnonzero(apart[:, 0] + apart[:, 1] <= radius)
+
+
+def _numbers(fingerprints: list[str]) -> np.ndarray:
+    return np.frombuffer(bytes.fromhex("".join(fingerprints)), np.uint64).reshape(-1, 2)
 
 
 def count_near(prints: DataFrame, radius: int = 3) -> DataFrame:
-    """For queried rows, how many other documents lie within ``radius`` bits.
+    """For queried rows, the other documents within ``radius`` bits; ``NEAR_COPY`` finds near copies.
 
-    ``prints`` has ``fingerprint`` and the flag ``queried``. Returns ``fingerprint`` and ``n_near``
-    for every fingerprint of a queried row; the row itself does not count. The fingerprint is cut
-    into radius + 1 blocks, and the table is kept once per block with that block in front: two
-    fingerprints within the radius agree on at least one whole block. Equal fingerprints are
-    searched once. ``radius`` is at most 3, which gives blocks of 32 bits.
+    ``prints`` has ``fingerprint`` and the flag ``queried``. Returns, for every fingerprint of a
+    queried row, ``n_near``, the number of other rows within the radius, and ``near``, their
+    distinct fingerprints in order, without its own. The search is exact for every radius. Equal
+    fingerprints are searched once; the others are dealt into shards by a hash, and each shard
+    is searched for all queried ones.
     """
-    if not 0 <= radius <= 3:
-        raise ValueError("radius must be from 0 to 3")
-    distinct = prints.groupBy("fingerprint").agg(
-        F.count("*").alias("n"), F.max("queried").alias("queried")).select(
-        "n", "queried", "fingerprint", *[_half("fingerprint", k).alias(f"b{k}") for k in range(4)])
-    tables = distinct.select("*", F.posexplode(F.array(*[f"b{k}" for k in range(4)])).alias("k", "front"))
-    apart = " + ".join(f"bit_count(q.b{k} ^ d.b{k})" for k in range(4))
-    first = " and ".join(f"(q.k <= {k} or q.b{k} <> d.b{k})" for k in range(3))
-    found = tables.where("queried").alias("q").join(tables.alias("d"), F.expr(
-        f"q.k = d.k and q.front = d.front and {apart} <= {radius} and {first}"))
-    return found.groupBy("q.fingerprint").agg((F.sum("d.n") - 1).alias("n_near"))
+    if not 0 <= radius < BITS:
+        raise ValueError(f"radius must be from 0 to {BITS - 1}")
+    distinct = staged(prints.groupBy("fingerprint").agg(
+        F.count("*").alias("n"), F.max("queried").alias("queried")), "distinct")
+    shards = max(SHARDS, -(-distinct.count() // SHARD))
+    dealt = distinct.select("fingerprint", "n", F.pmod(F.xxhash64("fingerprint"), F.lit(shards)).cast("int").alias("shard"))
+    wanted = distinct.where("queried").select(
+        "fingerprint", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+
+    def search(held: pa.Table, asked: pa.Table) -> pa.Table:
+        known, names = held["fingerprint"].to_pylist(), asked["fingerprint"].to_pylist()
+        copies, rows = held["n"].to_numpy(), []
+        for name, at in zip(names, near_positions(_numbers(known), _numbers(names), radius)):
+            if len(at):
+                rows.append((name, int(copies[at].sum()), [known[i] for i in at if known[i] != name]))
+        columns = list(zip(*rows)) or [()] * 3
+        return pa.table({"fingerprint": pa.array(columns[0], pa.string()), "n": pa.array(columns[1], pa.int64()),
+                         "near": pa.array(columns[2], pa.list_(pa.string()))})
+
+    found = dealt.groupBy("shard").cogroup(wanted.groupBy("shard")).applyInArrow(
+        search, "fingerprint string, n long, near array<string>")
+    return found.groupBy("fingerprint").agg(
+        (F.sum("n") - 1).alias("n_near"), F.sort_array(F.flatten(F.collect_list("near"))).alias("near"))

@@ -106,6 +106,29 @@ def test_near_fingerprints_match_all_pairs(spark):
             assert got[f"{p:032x}"] == sum((p ^ q).bit_count() <= 3 for q in prints) - 1
 
 
+def test_near_copies_are_found_and_named(spark):
+    rng = random.Random(7)
+    prints = [rng.getrandbits(128) for _ in range(30)]
+    prints += [p ^ sum(1 << b for b in rng.sample(range(128), k)) for p in prints for k in (0, 11, 22, 23, 24)]
+    rows = spark.createDataFrame([(f"{p:032x}", i < 30) for i, p in enumerate(prints)], "fingerprint string, queried boolean")
+    got = {r["fingerprint"]: r for r in simhash.count_near(rows, simhash.NEAR_COPY).collect()}
+    assert len(got) == 30
+    for p in prints[:30]:
+        near = [f"{q:032x}" for q in prints if (p ^ q).bit_count() <= 23]
+        assert got[f"{p:032x}"]["n_near"] == len(near) - 1 >= 4
+        assert got[f"{p:032x}"]["near"] == sorted({*near} - {f"{p:032x}"})
+
+
+def test_one_changed_word_stays_a_near_copy():
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(2000)]
+    for _ in range(50):
+        text = rng.choices(words, k=300)
+        changed = [*text[:150], "changed", *text[151:]]
+        a, b = (int.from_bytes(simhash.fingerprint(" ".join(t)), "big") for t in (text, changed))
+        assert (a ^ b).bit_count() <= simhash.NEAR_COPY
+
+
 def test_empty_tables(documents):
     from drivelake.llm.common import staged
 
