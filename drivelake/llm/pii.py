@@ -33,6 +33,10 @@ Span = tuple[str, int, int]
 LONGEST, CONTEXT = 16, 3
 ATOM = re.compile(r"[0-9]+|[^\W\d_]+|\s+|[\W_]")
 SEED = re.compile(r"[0-9@]+")
+#: What :func:`other_forms` writes; outside the patterns it may be personal data or not.
+UNSURE = re.compile(r"(?<![0-9])(?:\([0-9]{3}\)\s?[0-9]{3}-[0-9]{4}|[0-9]{3}([-.])[0-9]{3}\1[0-9]{4}|[0-9]{4}(?:\.[0-9]{4}){3})(?![0-9])")
+#: Spans of a kind, and stretches without any, that one document gives to the training.
+EACH = 4
 
 
 def luhn(digits: str) -> bool:
@@ -207,15 +211,29 @@ def other_forms(kind: str, text: str) -> list[str]:
     return []
 
 
+def spread(items: list, most: int = EACH) -> list:
+    """At most ``most`` of the items, evenly spaced."""
+    return items if len(items) <= most else [items[i * len(items) // most] for i in range(most)]
+
+
 def examples_of(text: str) -> list[tuple[str, int, int, str]]:
-    """Stretches of a text with at most one pattern span each: (stretch, start, end, kind or "")."""
+    """Stretches of a text with at most one pattern span each: (stretch, start, end, kind or "").
+
+    Stretches in which a number has one of the :func:`other_forms` are left out, since nobody
+    knows whether it is personal data. A text gives ``EACH`` spans of a kind at most, and as many
+    stretches without one.
+    """
     spans = pattern_spans(text)
-    out = [(text[a:b], 0, 0, "") for a, b in windows(text, spans)]
-    for kind, a, b in spans:
-        if any(o != (kind, a, b) and o[1] < b + 24 and a - 24 < o[2] for o in spans):
-            continue
-        left, right = text[max(a - 24, 0):a], text[b:b + 24]
-        if not SEED.search(left + right):
+    out = [(text[a:b], 0, 0, "") for a, b in spread([w for w in windows(text, spans) if not UNSURE.search(text, *w)])]
+    alone, reach = defaultdict(list), -24
+    ordered = sorted(spans, key=lambda s: s[1:])
+    for (kind, a, b), after in zip(ordered, [*ordered[1:], None]):
+        if reach <= a - 24 and (after is None or b + 24 <= after[1]) and not SEED.search(text[max(a - 24, 0):a] + text[b:b + 24]):
+            alone[kind].append((a, b))
+        reach = max(reach, b)
+    for kind, places in alone.items():
+        for a, b in spread(places):
+            left, right = text[max(a - 24, 0):a], text[b:b + 24]
             out += [(left + form + right, len(left), len(left) + len(form), kind)
                     for form in (text[a:b], *other_forms(kind, text[a:b]))]
     return out
@@ -224,8 +242,8 @@ def examples_of(text: str) -> list[tuple[str, int, int, str]]:
 def train(docs: DataFrame, most: int = 2000) -> SpanField:
     """Fit the field on stretches around pattern spans, also rewritten in :func:`other_forms`.
 
-    It uses at most ``most`` stretches, from documents chosen by a hash of their id; their whole
-    texts are read. A corpus without any gives a field that finds nothing.
+    It uses at most ``most`` stretches, half of them with a span and half without, from documents
+    chosen by a hash of their id; their whole texts are read. A corpus without any gives a field that finds nothing.
     """
     n = docs.count()
     share = min(1.0, 10 * most / max(n, 1))
@@ -240,8 +258,9 @@ def train(docs: DataFrame, most: int = 2000) -> SpanField:
 
     chosen = texts_of(docs).select(F.xxhash64("doc_id").alias("order"), "text").where(
         (F.pmod("order", F.lit(1_000_000)) < int(share * 1_000_000)) & F.col("text").rlike("[0-9@]"))
-    found = chosen.mapInArrow(stretches, "order long, stretch string, start int, end int, kind string").orderBy(
-        "order", "stretch", "start").limit(most).collect()
+    cut = chosen.mapInArrow(stretches, "order long, stretch string, start int, end int, kind string")
+    found = sorted(r for some in ("kind <> ''", "kind = ''") for r in
+                   cut.where(some).orderBy("order", "stretch", "start").limit(most // 2).collect())
     examples = []
     for r in found:
         atoms, at = ATOM.findall(r["stretch"]), [0]

@@ -168,3 +168,25 @@ def test_field_finds_other_forms(documents):
     rows = pii.personal_data(documents(PERSONAL), field).collect()
     assert [r["n_email"] for r in rows][:6] == [3, 0, 0, 0, 0, 0]
     assert pii.personal_data(documents(["x"]).limit(0), pii.train(documents(["x"]).limit(0))).count() == 0
+
+
+def calls(rng, n):
+    """Made-up texts with a phone number each."""
+    return [f"please call +1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)} and ask for the manager of the house, "
+            f"day {rng.randint(1, 31)} of {rng.randint(1990, 2030)} ok" for _ in range(n)]
+
+
+def test_field_finds_other_forms_where_they_are_common(documents):
+    rng = random.Random(9)
+    local = [f"or dial ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)} in the morning then" for _ in range(600)]
+    field = pii.train(documents(calls(rng, 100) + local))
+    text = "or dial (212) 555-0199 in the morning then"
+    assert field.spans(text, pii.pattern_spans(text)) == [("phone", 8, 22)]
+
+
+def test_long_texts_do_not_fill_the_training_sample(documents):
+    rng = random.Random(10)
+    long = " ".join(f"there were {rng.randint(10, 9999)} cases in the whole of the country and its many islands" for _ in range(2500))
+    field = pii.train(documents([long] * 60 + calls(rng, 60)))
+    text = "please call (212) 555-0199 and ask for"
+    assert field.spans(text, pii.pattern_spans(text)) == [("phone", 12, 26)]
