@@ -13,6 +13,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,6 +38,8 @@ SEED = re.compile(r"[0-9@]+")
 UNSURE = re.compile(r"(?<![0-9])(?:\([0-9]{3}\)\s?[0-9]{3}-[0-9]{4}|[0-9]{3}([-.])[0-9]{3}\1[0-9]{4}|[0-9]{4}(?:\.[0-9]{4}){3})(?![0-9])")
 #: Spans of a kind, and stretches without any, that one document gives to the training.
 EACH = 4
+#: Longest stretch in characters that the training takes; it holds all candidate spans of its sample.
+TRAINED = 500
 
 
 def luhn(digits: str) -> bool:
@@ -116,10 +119,10 @@ def span_features(atoms: list[str], i: int, j: int) -> list[str] | None:
             f"octets={len(runs) == 4 and all(r < 4 and int(a) < 256 for a, r in zip([a for a in part if a[0].isdecimal()], runs))}"]
 
 
-def lattice(atoms: list[str]) -> list[list[tuple[int, list[str]]]]:
-    """For each end, the starts and features of all candidate spans."""
-    return [[(i, f) for i in range(max(0, j - LONGEST), j) if (f := span_features(atoms, i, j))]
-            for j in range(len(atoms) + 1)]
+def lattice(atoms: list[str]) -> Iterator[list[tuple[int, list[str]]]]:
+    """For each end from 0, the starts and features of all candidate spans; made one end at a time."""
+    for j in range(len(atoms) + 1):
+        yield [(i, f) for i in range(max(0, j - LONGEST), j) if (f := span_features(atoms, i, j))]
 
 
 class SpanField:
@@ -135,7 +138,7 @@ class SpanField:
     def best(self, atoms: list[str], margin: float) -> list[tuple[int, int, str]]:
         """The best segmentation; a span must beat its atoms standing alone by ``margin``."""
         best: list[tuple[float, int, str | None]] = [(0.0, 0, None)]
-        for j, ends in enumerate(lattice(atoms)[1:], 1):
+        for j, ends in enumerate(islice(lattice(atoms), 1, None), 1):
             options = [(best[j - 1][0], j - 1, None)]
             for i, features in ends:
                 score, kind = max(zip(self.scores(features), KINDS))
@@ -159,7 +162,14 @@ class SpanField:
                 at.append(at[-1] + len(a))
             out += [(kind, at[i], at[j]) for i, j, kind in self.best(atoms, margin)
                     if (i or not start) and (j < len(atoms) or end == len(text))]
-        return [s for s in out if all(s[2] <= a or b <= s[1] for _, a, b in taken)]
+        # Both in order of their starts, so one pass compares them.
+        free, k, reach, held = [], 0, 0, sorted((a, b) for _, a, b in taken)
+        for span in out:
+            while k < len(held) and held[k][0] < span[2]:
+                reach, k = max(reach, held[k][1]), k + 1
+            if reach <= span[1]:
+                free.append(span)
+        return free
 
 
 def fit_field(examples: list[tuple[list[str], set[tuple[int, int, str]]]], rounds: int = 6, rate: float = 0.3) -> SpanField:
@@ -169,7 +179,7 @@ def fit_field(examples: list[tuple[list[str], set[tuple[int, int, str]]]], round
     """
     weights: dict[str, list[float]] = defaultdict(lambda: [0.0] * len(KINDS))
     field = SpanField(weights)
-    cells = [(lattice(atoms), gold) for atoms, gold in examples]
+    cells = [(list(lattice(atoms)), gold) for atoms, gold in examples]
     for turn in range(rounds):
         pace = rate / (1 + turn)
         for ends, gold in cells:
@@ -219,12 +229,13 @@ def spread(items: list, most: int = EACH) -> list:
 def examples_of(text: str) -> list[tuple[str, int, int, str]]:
     """Stretches of a text with at most one pattern span each: (stretch, start, end, kind or "").
 
-    Stretches in which a number has one of the :func:`other_forms` are left out, since nobody
-    knows whether it is personal data. A text gives ``EACH`` spans of a kind at most, and as many
-    stretches without one.
+    Stretches of more than ``TRAINED`` characters are left out, and those in which a number has one
+    of the :func:`other_forms`, since nobody knows whether it is personal data. A text gives
+    ``EACH`` spans of a kind at most, and as many stretches without one.
     """
     spans = pattern_spans(text)
-    out = [(text[a:b], 0, 0, "") for a, b in spread([w for w in windows(text, spans) if not UNSURE.search(text, *w)])]
+    out = [(text[a:b], 0, 0, "") for a, b in spread(
+        [(a, b) for a, b in windows(text, spans) if b - a <= TRAINED and not UNSURE.search(text, a, b)])]
     alone, reach = defaultdict(list), -24
     ordered = sorted(spans, key=lambda s: s[1:])
     for (kind, a, b), after in zip(ordered, [*ordered[1:], None]):

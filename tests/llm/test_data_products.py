@@ -190,3 +190,19 @@ def test_long_texts_do_not_fill_the_training_sample(documents):
     field = pii.train(documents([long] * 60 + calls(rng, 60)))
     text = "please call (212) 555-0199 and ask for"
     assert field.spans(text, pii.pattern_spans(text)) == [("phone", 12, 26)]
+
+
+def test_long_tables_of_numbers_take_little_memory():
+    import tracemalloc
+
+    form = next(f for f in pii.span_features(pii.ATOM.findall("(212) 555-0199"), 0, 7) if f.startswith("form="))
+    field = pii.SpanField({form: [0.0, 0.0, 0.0, 9.0]})
+    # A made-up table with phone numbers.
+    text = "17 204 3991 58 (212) 555-0199 " * 1000
+    tracemalloc.start()
+    found = field.spans(text, [("phone", 15, 29)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [("phone", 30 * i + 15, 30 * i + 29) for i in range(1, 1000)]
+    assert peak < 8_000_000
+    assert pii.examples_of(text) == []
