@@ -54,13 +54,19 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all pages to web archives, read these back and describe each capture."""
+    """Write all pages to web archives, read these back and describe each capture.
+
+    ``n_request`` and ``n_metadata`` count the records that belong to the capture, and
+    ``request_sha256`` and ``metadata_sha256`` are digests of these in order, written as JSON.
+    """
     archives = scratch_path(spark, "warc")
     files = warc.write_archives(read_table(spark, folder, "pages"), archives)
     page = r"^urn:page:(-?\d+):"
     return warc.captures(warc.read_records(files, archives)).select(
         F.regexp_extract("capture_id", page, 1).cast("long").alias("page_id"), "payload_bytes", "payload_digest",
-        "record_type", F.regexp_extract("refers_to", page, 1).cast("long").alias("refers_to"))
+        "record_type", F.regexp_extract("refers_to", page, 1).cast("long").alias("refers_to"),
+        *[F.size(t).alias(f"n_{t}") for t in ("request", "metadata")],
+        *[F.sha2(F.to_json(F.sort_array(t)), 256).alias(f"{t}_sha256") for t in ("request", "metadata")])
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,8 @@ FIELDS = {"record_id": "warc-record-id", "type": "warc-type", "concurrent_to": "
           "target_uri": "warc-target-uri", "date": "warc-date", "refers_to": "warc-refers-to",
           "payload_digest": "warc-payload-digest"}
 READ, FLUSH = 1 << 20, 8 << 20
+#: Bytes parsed at a time; each record copies what is left of them.
+PIECE = 1 << 16
 
 
 def record(kind: str, record_id: str, block: bytes, content_type: str, **headers: str | None) -> bytes:
@@ -106,7 +108,7 @@ def parse_records(source) -> Iterator[tuple[dict[str, str], bytes]]:
 
     def fill() -> bool:
         nonlocal plain, unpack
-        raw = source.read(READ)
+        raw = source.read(PIECE)
         if not raw:
             return False
         if plain is None:
@@ -153,7 +155,7 @@ def read_records(files: DataFrame, folder: str) -> DataFrame:
             for name in b["file"].to_pylist():
                 system, at = shared_files(folder)
                 rows, held = [], 0
-                with system.open_input_stream(f"{at}/{name}", compression=None) as source:
+                with system.open_input_stream(f"{at}/{name}", compression=None, buffer_size=READ) as source:
                     for headers, block in parse_records(source):
                         rows.append((*((headers[h].strip("<>") if h in headers else None) for h in FIELDS.values()), block))
                         held += len(block)

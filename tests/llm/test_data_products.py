@@ -114,6 +114,27 @@ def test_pages_round_trip_through_archives(spark):
     assert got[3]["payload_digest"] == warc.sha1_base32("<p>é</p>".encode())
 
 
+def test_archived_pages_describe_requests_and_metadata(spark, tmp_path):
+    import json
+    from hashlib import sha256
+
+    from drivelake.llm.queries import archived_pages
+
+    def digest(page_id, part, block):
+        records = [{"record_id": warc.page_uri(page_id, part), "block": block}]
+        return sha256(json.dumps(records, separators=(",", ":")).encode()).hexdigest()
+
+    spark.createDataFrame([(1, "http://a", "x"), (2, None, "x")], "page_id long, url string, html string").write.parquet(
+        str(tmp_path / "pages.parquet"))
+    got = {r["page_id"]: r for r in archived_pages(spark, str(tmp_path)).collect()}
+    assert len(got) == 2
+    for page_id, uri in ((1, "http://a"), (2, "/")):
+        row = got[page_id]
+        assert row["n_request"] == row["n_metadata"] == 1
+        assert row["request_sha256"] == digest(page_id, "request", f"GET {uri} HTTP/1.1\r\n\r\n")
+        assert row["metadata_sha256"] == digest(page_id, "metadata", f"page-id: {page_id}\r\n")
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     """Half of the labels are hidden from the classifier."""
     from drivelake.llm.queries import usable
