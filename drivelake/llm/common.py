@@ -75,3 +75,10 @@ def window_hashes(hashes: np.ndarray, size: int, step: int = STEP) -> np.ndarray
     np.cumsum(hashes * powers(len(hashes), step), out=sums[1:])
     back = powers(n, pow(step, -1, 1 << 64))
     return mixed((sums[size:] - sums[:n]) * back)
+
+
+def in_slices(batches, rows: int = 256):
+    """Arrow batches of at most ``rows`` rows each, so that what a task makes of them stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)

@@ -11,17 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivelake.llm import (exact_dedup, minhash, mixing, packing, passages, pii, quality, simhash,
-                           token_files, warc)
+from drivelake.llm import (alignment, byte_pairs, exact_dedup, minhash, mixing, packing, passages, pii, quality,
+                           simhash, token_files, warc)
 from drivelake.llm.common import read_table, staged
 from drivelake.session import scratch_path
 
 VOCABULARY = "word_bpe_49k.json"
+#: Byte-level merge ranks, for many languages and for English, and a model of word pieces.
+MANY_LANGUAGES, ENGLISH, WORD_PIECES = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
 
-def vocabulary(folder: str | None = None) -> str:
-    """The vocabulary file in ``folder``, or in the folder that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
+    """The vocabulary file ``name`` in ``folder``, or in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def usable(labels: DataFrame) -> DataFrame:
@@ -100,3 +102,21 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Remove passages of 50 words and more that an earlier document has too."""
     return passages.repeated_passages(read_table(spark, folder, "documents"), window=50).drop("kept_text")
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with byte-level merges and decode it again."""
+    ranks = vocabulary(name=MANY_LANGUAGES)
+    tokens = byte_pairs.encoded(read_table(spark, folder, "documents"), ranks)
+    return byte_pairs.decoded(tokens, ranks).select(
+        "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare two tokenizers over all documents: where their tokens end together, and how usual each link is."""
+    groups = alignment.aligned(read_table(spark, folder, "documents"), vocabulary(name=ENGLISH), vocabulary(name=WORD_PIECES))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    links = staged(groups.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"),
+                                 digest.alias("groups_sha256"), "link_a", "link_b"), "token-links")
+    return alignment.with_support(links)
