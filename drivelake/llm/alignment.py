@@ -21,7 +21,7 @@ from drivelake.llm.common import in_slices, texts_of
 
 #: Bytes of a text that one place in the state covers.
 STRETCH = 2048
-KEPT_LENGTH, KEPT_WORDS = 48, 500_000
+KEPT_LENGTH, KEPT_WORDS = 48, 200_000
 SPACE = "▁"
 
 
@@ -171,9 +171,12 @@ def pair_counts(links: DataFrame) -> DataFrame:
     more pairs than the vocabularies' tokens have bytes, whatever the corpus holds.
     """
     def count(batches):
-        for b in batches:
-            pair, times = np.unique(_links(b), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair, pa.int64()), pa.array(times, pa.int64())], ["pair", "count"])
+        pair, times = np.empty(0, np.int64), np.empty(0, np.int64)
+        for b in in_slices(batches):
+            new, more = np.unique(_links(b), return_counts=True)
+            pair, which = np.unique(np.concatenate([pair, new]), return_inverse=True)
+            times = np.bincount(which, np.concatenate([times, more]), len(pair)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(pair, pa.int64()), pa.array(times, pa.int64())], ["pair", "count"])
 
     return links.select("link_a", "link_b").mapInArrow(count, "pair long, count long").groupBy("pair").agg(
         F.sum("count").alias("count"))
@@ -194,7 +197,7 @@ def with_support(links: DataFrame) -> DataFrame:
 
     def look_up(batches):
         pair, times, best = known.value
-        for b in batches:
+        for b in in_slices(batches):
             at = np.searchsorted(pair, _links(b))
             sizes = b["link_a"].value_lengths().to_numpy()
             ends = np.append(0, np.cumsum(sizes))
