@@ -24,7 +24,7 @@ from drivelake.llm.common import in_slices, staged, texts_of
 #: Most labelled documents that the classifier is fitted on, and hashed features.
 LABELLED, FEATURES = 20_000, 1 << 18
 #: Passes over these documents, documents per step, and the most terms whose weight a worker keeps.
-PASSES, STEP, KEPT_TERMS = 6, 32, 500_000
+PASSES, STEP, KEPT_TERMS = 6, 32, 200_000
 #: Step size and its start, and the penalties that leave rare and useless terms without a weight.
 RATE, START, LASSO, RIDGE = 1.0, 1.0, 6.0, 1.0
 LEAST = 1e-6

@@ -15,7 +15,7 @@ from unicodedata import is_normalized
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_SIGNS = {b: 0x100 + k for k, b in enumerate(sorted({*range(0x100)} - PRINTABLE))}
 SIGNS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-WORD_BYTES, CACHED_WORDS = 48, 500_000
+WORD_BYTES, CACHED_WORDS = 48, 200_000
 
 
 class WordIds(dict):
