@@ -278,8 +278,9 @@ def ingest_recordings(warehouse: Warehouse) -> DataFrame:
     """Load all CAN and GPS recordings of a warehouse into both log tables.
 
     Fails without changes when there is no CAN and no GPS recording. Returns one row per
-    log: ``table_name``, ``row_count`` after the run, ``recordings_loaded`` (accepted
-    recordings with data rows) and ``recordings_rejected``. Each log is replaced from its
+    log: ``table_name``, ``row_count`` after the run, ``recordings_loaded`` and
+    ``recordings_rejected``. A loaded recording is an accepted one with data rows; for CAN its
+    header must name a signal too, since it has no readings otherwise. Each log is replaced from its
     inputs, so a rerun after a stop ends with the same tables.
     """
     spark = warehouse.spark
@@ -288,11 +289,12 @@ def ingest_recordings(warehouse: Warehouse) -> DataFrame:
         raise FileNotFoundError("no CAN or GPS recordings to load")
     report = []
     for kind, table in (("can", "can_log"), ("gps", "gps_log")):
+        loads = F.col("status") == "ok" if kind == "can" else F.col("status") != "rejected"
         n, status = store_log(recordings, warehouse.read(f"{kind}_csv_lines"), kind, warehouse, table)
         if n is None:
             n = warehouse.count(table) if warehouse.exists(table) else 0
         summary = status.agg(
-            F.sum(F.when((F.col("status") != "rejected") & (F.col("data_rows") > 0), 1).otherwise(0)).alias("loaded"),
+            F.sum(F.when(loads & (F.col("data_rows") > 0), 1).otherwise(0)).alias("loaded"),
             F.sum(F.when(F.col("status") == "rejected", 1).otherwise(0)).alias("rejected")).first()
         report.append((table, int(n), int(summary["loaded"] or 0), int(summary["rejected"] or 0)))
         status.unpersist()

@@ -76,16 +76,22 @@ def segment_rows_wide(gps: DataFrame, can: DataFrame, length: int = win.WINDOW_S
     return out.select(*WIDE_COLUMNS[:12], *cols)
 
 
+def clustered(df: DataFrame, keys: Sequence[str] = ("vehicle_id",)) -> DataFrame:
+    """Segment rows in the order in which they are stored.
+
+    Each chunk's rows sit together in few files, so a chunk lookup reads little.
+    """
+    return df.repartitionByRange(*keys, "chunk_file").sortWithinPartitions(*keys, "chunk_file", "ts")
+
+
 def write_segments(df: DataFrame, path: str, keys: Sequence[str] = ("vehicle_id",)) -> None:
-    """Write segments as one dataset, replacing any earlier one entirely.
+    """Write segments as one dataset to a path of their own, replacing any earlier one entirely.
 
-    Rows are clustered by chunk so each chunk's rows sit together in few files and a
-    chunk lookup reads little; a rerun writes the same rows, so stale chunks of an
-    earlier, longer run cannot survive.
+    A rerun writes the same rows, so stale chunks of an earlier, longer run cannot survive.
+    Replace a warehouse's table with :func:`clustered` rows instead, so that readers keep the old
+    ones meanwhile.
     """
-    (df.repartitionByRange(*keys, "chunk_file")
-       .sortWithinPartitions(*keys, "chunk_file", "ts")
-       .write.mode("overwrite").parquet(path))
+    clustered(df, keys).write.mode("overwrite").parquet(path)
 
 
 def segment_heading_change(gps: DataFrame, length: int = win.WINDOW_SECONDS,

@@ -54,7 +54,7 @@ def refresh_all(warehouse: Warehouse, encoder, run_dir: str, stop_after: str | N
                 for table, schema in (("gps_log", schemas.GPS_LOG), ("can_log", schemas.CAN_LOG)):
                     warehouse.ensure(table, schema)  # uploads may hold one kind of recording only
                 gps, can = warehouse.read("gps_log"), warehouse.read("can_log")
-                segments.write_segments(segments.segment_rows_wide(gps, can), warehouse.path("segment_rows"))
+                warehouse.replace("segment_rows", segments.clustered(segments.segment_rows_wide(gps, can)), keep_when_empty=False)
             else:
                 warehouse.ensure("segment_index", schemas.SEGMENT_INDEX)
                 index.build_segment_index(warehouse, encoder)

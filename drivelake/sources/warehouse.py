@@ -1,8 +1,10 @@
 """Parquet tables under one root folder, one ``<name>.parquet`` path per table.
 
-A warehouse on shared storage is what every job reads and replaces. A replaced table is
-written beside the old one and takes its place when it is complete, so a failed write loses
-nothing, and new rows may derive from the old ones.
+A warehouse on shared storage is what every job reads and replaces. New rows are written beside
+the old ones and take their place when they are complete, so a failed write loses nothing, and
+new rows may derive from the old ones. A run that stops while folders are being renamed leaves
+its complete new version behind; whoever uses the table next finishes the exchange first. One
+writer at a time may change a table.
 """
 
 from __future__ import annotations
@@ -45,14 +47,54 @@ class Warehouse:
         return path.getFileSystem(hadoop_conf), path
 
     def exists(self, name: str) -> bool:
+        self._finish(name)
         fs, path = self._fs_path(name)
         return bool(fs.exists(path))
 
+    def old_versions(self, name: str) -> list[str]:
+        """Folders that hold earlier rows of a table, for a way back; nothing here removes them."""
+        fs, path = self._fs_path(name)
+        return sorted(found.getPath().toString() for found in fs.globStatus(path.suffix(".before-*")) or [])
+
+    def _finish(self, name: str) -> None:
+        """Complete the exchange of a table, or of some of its partitions, that a stop cut short.
+
+        The old version is moved aside only when the new one is complete. So a missing table with
+        an old version has a new one of the same mark. New partitions wait in a folder of their
+        own, and each that is still there has not taken its place yet.
+        """
+        fs, path = self._fs_path(name)
+        moved = False
+        if not fs.exists(path):
+            for old in fs.globStatus(path.suffix(".before-*")) or []:
+                new = path.suffix(".new-" + old.getPath().getName().rsplit("-", 1)[1])
+                if fs.exists(new):
+                    moved = self._move(fs, new, path)
+        for done in fs.globStatus(path.suffix(".parts-*/_SUCCESS")) or []:
+            parts = done.getPath().getParent()
+            old = path.suffix(".before-" + parts.getName().rsplit("-", 1)[1])
+            for part in fs.listStatus(parts):
+                if part.isDirectory():
+                    place = path.suffix("/" + part.getPath().getName())
+                    if fs.exists(place):
+                        fs.mkdirs(old)
+                        self._move(fs, place, old.suffix("/" + part.getPath().getName()))
+                    moved = self._move(fs, part.getPath(), place)
+        if moved:
+            self.spark.catalog.refreshByPath(self.path(name))
+
+    @staticmethod
+    def _move(fs, source, target) -> bool:
+        if not fs.rename(source, target):
+            raise OSError(f"{source} cannot be moved to {target}; run the job again to finish the change")
+        return True
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table with its fixed schema, so no inference pass runs.
 
         Partition columns of a partitioned layout are left out of the result.
         """
+        self._finish(name)
         schema = schema if schema is not None else TABLE_SCHEMAS.get(name)
         reader = self.spark.read
         if schema is None:
@@ -61,20 +103,24 @@ class Warehouse:
 
     def partitioned_by(self, name: str, column: str) -> bool:
         """True when table ``name`` is stored in ``column=<value>`` folders."""
+        self._finish(name)
         fs, path = self._fs_path(name)
         if not fs.exists(path) or not fs.getFileStatus(path).isDirectory():
             return False
         return any(st.getPath().getName().startswith(f"{column}=") for st in fs.listStatus(path))
 
     def replace_partitions(self, name: str, df: DataFrame, column: str) -> None:
-        """Overwrite only the ``column`` partitions that ``df`` has rows for.
+        """Replace only the ``column`` partitions that ``df`` has rows for.
 
-        Other partitions keep their files. The rows are checkpointed first, since they may
-        derive from the table itself.
+        Other partitions keep their files. ``df`` may read the table. The new partitions take
+        their places when all of them are complete; the old ones remain as an old version.
         """
-        df = df.checkpoint(eager=True)
-        (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column).parquet(self.path(name)))
+        self._finish(name)
+        _, path = self._fs_path(name)
+        parts = path.suffix(f".parts-{uuid.uuid4().hex[:12]}")
+        df.hint("rebalance", column).write.partitionBy(column).option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(parts.toString())
+        self._finish(name)
 
     def ensure(self, name: str, schema: T.StructType) -> bool:
         """Create ``name`` empty with ``schema`` unless it exists. True when created."""
@@ -103,14 +149,14 @@ class Warehouse:
         reads them. They remain afterwards as ``<table>.parquet.before-<id>``, for a way
         back; remove such folders when no longer needed.
         """
+        self._finish(name)
         fs, path = self._fs_path(name)
         mark = uuid.uuid4().hex[:12]
-        new, old = (path.suffix(f".{k}-{mark}") for k in ("new", "before"))
+        new = path.suffix(f".new-{mark}")
         writer.parquet(new.toString())
-        if fs.exists(path) and not fs.rename(path, old):
-            raise OSError(f"{path} cannot be moved aside; its new version is {new}")
-        if not fs.rename(new, path):
-            raise OSError(f"{new} cannot take the place of {path}; the old version is {old}")
+        if fs.exists(path):
+            self._move(fs, path, path.suffix(f".before-{mark}"))
+        self._move(fs, new, path)
         self.spark.catalog.refreshByPath(self.path(name))
 
     def count(self, name: str) -> int:
