@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivelake.operators import (approx, encoders, ingest, logs, quality, search, segments, signals, stored,
+from drivelake.operators import (approx, encoders, ingest, logs, quality, search, segments, signals, smoothing, stored,
                                  tracks, windows)
 from drivelake.plans import index
 from drivelake.session import scratch_path
@@ -351,3 +351,13 @@ def approx_near_duplicate_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_kmeans(spark: SparkSession, root: str) -> DataFrame:
     return approx.segment_kmeans(_wh(spark, root).read("segment_index"))
+
+
+def interpolate_gps_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Smoothed positions at 10 Hz along every vehicle's tracks."""
+    return smoothing.interpolate_gps_tracks(_wh(spark, root).read("gps_log"))
+
+
+def fleet_report(spark: SparkSession, root: str) -> DataFrame:
+    """CAN statistics by vehicle, signal and day, with every subtotal."""
+    return signals.fleet_report(_wh(spark, root).read("can_log"))
