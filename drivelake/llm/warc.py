@@ -72,14 +72,15 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
     Of equal payloads of at least ``least_bytes``, the one with the largest ``page_id`` is stored,
     and the others become revisits of it. NULL html is an empty payload and a NULL url leaves
-    the header out. Returns one row per file: ``file`` and ``records``. A repeated task writes a
+    the header out. Rows that repeat a ``page_id`` are written each, and judged by their own payload.
+    An empty table gives no files. Returns one row per file: ``file`` and ``records``. A repeated task writes a
     new file, and only files in the returned table count.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     known = pages.select("page_id", F.sha1(html).alias("digest"), F.octet_length(html).alias("n"))
     repeated = known.where(F.col("n") >= least_bytes).groupBy("digest").agg(
         F.max("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    revisits = known.join(repeated, "digest").where("page_id < original").select("page_id", "original").distinct()
+    revisits = known.join(repeated, "digest").where("page_id < original").select("page_id", "digest", "original").distinct()
 
     def write(batches):
         rows = ((i, u, (h or "").encode(), o) for b in batches
@@ -98,7 +99,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                         n += 1
         yield pa.RecordBatch.from_pydict({"file": [name], "records": pa.array([n], pa.int64())})
 
-    marked = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    marked = pages.select("page_id", "url", "html", F.sha1(html).alias("digest")).join(revisits, ["page_id", "digest"], "left")
     return staged(marked.mapInArrow(write, "file string, records long"), "archives")
 
 

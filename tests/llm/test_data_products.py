@@ -114,6 +114,17 @@ def test_pages_round_trip_through_archives(spark):
     assert got[3]["payload_digest"] == warc.sha1_base32("<p>é</p>".encode())
 
 
+def test_pages_that_share_an_id_keep_their_own_payloads(spark):
+    rows = [(5, "u", "A"), (5, "u", "B"), (9, "u", "A")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    folder = scratch_path(spark, "warc")
+    found = warc.captures(warc.read_records(warc.write_archives(pages, folder), folder)).collect()
+    digests = {c: warc.sha1_base32(c.encode()) for c in "AB"}
+    assert sorted((int(r["capture_id"].split(":")[2]), r["record_type"], r["payload_digest"]) for r in found) == sorted([
+        (5, "revisit", digests["A"]), (5, "response", digests["B"]), (9, "response", digests["A"])])
+    assert warc.write_archives(pages.limit(0), folder).collect() == []
+
+
 def test_archived_pages_describe_requests_and_metadata(spark, tmp_path):
     import json
     from hashlib import sha256
@@ -151,6 +162,14 @@ def test_quality_without_labels_keeps_all(spark, documents):
     assert [r["keep"] for r in quality.judged(documents(["a", None]), none).collect()] == [True, True]
 
 
+def test_learned_weights_follow_the_labels():
+    """Made-up examples: feature 1 decides, 2 is everywhere, and 3 occurs once."""
+    examples = [(float(k % 2), np.array([1, 2] if k % 2 else [2])) for k in range(400)] + [(1.0, np.array([2, 3]))]
+    weights = quality.learned(examples)
+    assert weights[1] + weights[2] > 1 and weights[2] < -1 and weights[3] == 0
+    assert np.count_nonzero(weights) == 2
+
+
 def test_sparse_sites_lean_on_the_corpus(spark):
     rows = [("big", "x", 1.0)] * 300 + [("poor", "x", 0.0)] * 300 + [("tiny", "x", 0.0)]
     sites, prior = quality.posteriors(spark.createDataFrame(rows, "source string, lang string, evidence double"), ("source", "lang"))
