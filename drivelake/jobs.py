@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivelake.operators import (approx, encoders, ingest, logs, quality, search, segments, signals, smoothing, stored,
-                                 tracks, windows)
+from drivelake.operators import (approx, encoders, ingest, logs, quality, rolling, search, segments, signals, smoothing,
+                                 stored, summaries, tracks, windows)
 from drivelake.plans import index
 from drivelake.session import scratch_path
 from drivelake.sources.warehouse import Warehouse
@@ -223,6 +223,18 @@ def segments_without_can(spark: SparkSession, root: str) -> DataFrame:
     return quality.segments_without_can(w.read("gps_log"), w.read("can_log"))
 
 
+def rolling_signal_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every CAN reading with the statistics of its signal over the minute before."""
+    return rolling.rolling_signal_features(_wh(spark, root).read("can_log"))
+
+
+def signal_sketch_store(spark: SparkSession, root: str) -> DataFrame:
+    """Store a summary per vehicle, signal and day, then answer the weekly trend from them."""
+    path = scratch_path(spark, "signal-summaries")
+    summaries.summarise_days(_wh(spark, root).read("can_log")).write.parquet(path)
+    return summaries.percentile_trend(spark.read.parquet(path))
+
+
 def top_speed_segments(spark: SparkSession, root: str) -> DataFrame:
     return quality.top_speed_segments(_wh(spark, root).read("gps_log"))
 

@@ -56,6 +56,15 @@ def stream_window_segments(spark: SparkSession, gps_source: str, can_source: str
     return spark.read.parquet(sink)
 
 
+def silent_vehicle_alerts(spark: SparkSession, can_source: str, gps_source: str, sink: str, checkpoint: str,
+                          silence: str = sl.SILENCE) -> DataFrame:
+    """Append an alert for every vehicle that stopped sending for more than ``silence``."""
+    can = sl.read_stream(spark, can_source, schemas.CAN_LOG)
+    gps = sl.read_stream(spark, gps_source, schemas.GPS_LOG)
+    sl.run_append(sl.silent_vehicles(can, gps, silence), sink, checkpoint)
+    return spark.read.schema("vehicle_id string, silent_since timestamp_ntz").parquet(sink)
+
+
 def stream_vehicle_counts(spark: SparkSession, can_source: str, gps_source: str, result: str,
                           checkpoint: str) -> DataFrame:
     """Keep a result table of per-vehicle running totals current (complete output)."""

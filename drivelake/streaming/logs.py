@@ -27,6 +27,7 @@ from drivelake.functions.timecols import event_time, ntz_from_instant
 
 LATENESS = "24 hours"
 MINUTE = "1 minute"
+SILENCE = "24 hours"
 EVENT = "_event_time"
 
 
@@ -158,3 +159,18 @@ def vehicle_counts(can: DataFrame, gps: DataFrame) -> DataFrame:
     return (both.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id")
             .agg(F.sum("c").cast("long").alias("can_rows"), F.sum("g").cast("long").alias("gps_rows"),
                  F.max("ts").alias("last_ts")))
+
+
+def silent_vehicles(can: DataFrame, gps: DataFrame, silence: str = SILENCE, lateness: str = LATENESS) -> DataFrame:
+    """One alert per silence: the last time before a vehicle sent nothing for more than ``silence``.
+
+    Rows of both logs that lie no further apart than that form one session of their vehicle. The
+    session ends, and its alert is sent, when the watermark has passed ``silence`` too; until then
+    a late row can still fill the gap. Repeated rows and their order change nothing. State is one
+    row per vehicle and open session.
+    """
+    both = can.select("ts", "vehicle_id").unionByName(gps.select("ts", "vehicle_id"))
+    # A row exactly `silence` after the last one still joins its session, so wait until it would be late.
+    session = F.session_window(EVENT, silence)
+    return (with_event_time(both, f"{lateness} 1 millisecond").where(known_vehicle()).groupBy(session, "vehicle_id")
+            .agg(F.max("ts").alias("silent_since")).select("vehicle_id", "silent_since"))
