@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivelake.operators import (approx, encoders, ingest, logs, quality, rolling, scenes, search, segments, signals,
-                                 smoothing, stored, summaries, tracks, windows)
+from drivelake.operators import (approx, clocks, encoders, ingest, logs, quality, rolling, scenes, search, segments,
+                                 signals, smoothing, stored, summaries, tracks, windows)
 from drivelake.plans import index
 from drivelake.session import scratch_path
 from drivelake.sources.warehouse import Warehouse
@@ -223,6 +223,12 @@ def segments_without_can(spark: SparkSession, root: str) -> DataFrame:
     return quality.segments_without_can(w.read("gps_log"), w.read("can_log"))
 
 
+def clock_offset_by_trip(spark: SparkSession, root: str) -> DataFrame:
+    """How far each vehicle's CAN clock is ahead of its GPS clock, per trip."""
+    w = _wh(spark, root)
+    return clocks.clock_offset_by_trip(w.read("gps_log"), w.read("can_log"))
+
+
 def driving_scene_states(spark: SparkSession, root: str) -> DataFrame:
     """Scene of every driving segment, from a model of how scenes look and follow one another."""
     w = _wh(spark, root)
