@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from drivelake.operators import (approx, clocks, encoders, ingest, logs, quality, rolling, scenes, search, segments,
-                                 signals, smoothing, stored, summaries, tracks, windows)
+from drivelake.operators import (approx, clocks, encoders, ingest, logs, patterns, quality, rolling, scenes, search,
+                                 segments, signals, smoothing, stored, summaries, tiles, tracks, windows)
 from drivelake.plans import index
 from drivelake.session import scratch_path
 from drivelake.sources.warehouse import Warehouse
@@ -385,3 +385,14 @@ def interpolate_gps_tracks(spark: SparkSession, root: str) -> DataFrame:
 def fleet_report(spark: SparkSession, root: str) -> DataFrame:
     """CAN statistics by vehicle, signal and day, with every subtotal."""
     return signals.fleet_report(_wh(spark, root).read("can_log"))
+
+
+def find_signal_pattern(spark: SparkSession, root: str) -> DataFrame:
+    """Where each vehicle's speed comes closest to braking from 60 km/h."""
+    return patterns.find_signal_pattern(_wh(spark, root).read("can_log"))
+
+
+def map_tile_pyramid(spark: SparkSession, root: str) -> DataFrame:
+    """Fixes, vehicles, speed and braking per map tile at every zoom level."""
+    w = _wh(spark, root)
+    return tiles.map_tile_pyramid(w.read("gps_log"), w.read("can_log"))
