@@ -365,8 +365,10 @@ def approx_daily_active_vehicles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_vector_top_k(spark: SparkSession, root: str) -> DataFrame:
+    """Store the index in lists of near vectors, then answer the logged requests from these."""
     w = _wh(spark, root)
-    return approx.approx_vector_top_k(w.read("search_log"), w.read("segment_index"))
+    lists = approx.segment_lists(w.read("segment_index"), scratch_path(spark, "segment-lists"))
+    return approx.approx_vector_top_k(w.read("search_log"), lists)
 
 
 def approx_near_duplicate_segments(spark: SparkSession, root: str) -> DataFrame:

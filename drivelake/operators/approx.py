@@ -1,34 +1,19 @@
-"""Approximate answers: sketches for distinct counts and quantiles, and an inverted-file
-(IVF) vector index for nearest-neighbour search at index sizes where an exact block
-product is too expensive.
-
-IVF: k-means (Spark MLlib) splits the unit vectors into ``n_lists`` clusters. Each index
-row is stored in its nearest cluster; each query visits only its ``n_probe`` nearest
-clusters, so work drops by about ``n_lists / n_probe`` at a bounded loss of recall.
-Visiting is an equi-join on the cluster id; a cluster holding many rows is split into
-sub-blocks, so a crowded cluster does not become one large task. Reported similarities
-are always exact cosines.
-"""
+"""Approximate answers: sketches for distinct counts and quantiles, nearest-neighbour search
+through stored vector lists (:mod:`drivelake.operators.vector_lists`), and scene clusters."""
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from drivelake.functions import vectors as vec
 from drivelake.functions.numbers import nan_to_null
-from drivelake.operators import search
-from drivelake.operators.similarity import ITEM_BLOCK, QUERY_BLOCK, _cell_top_k
-from drivelake.session import ship_package
+from drivelake.operators import search, vector_lists
+from drivelake.operators.vector_lists import VectorLists, unit_features
+from drivelake.session import scratch_path
 
 #: Relative accuracy parameter of ``percentile_approx``: rank error at most 1/accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -58,180 +43,25 @@ def approx_daily_active_vehicles(can: DataFrame, gps: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"))
 
 
-def _unit_features(df: DataFrame, vec_col: str, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus ``features``: the vector as an ML vector scaled to unit length."""
-    raw = df.select(*keep, array_to_vector(F.col(vec_col)).alias("_raw"))
-    return Normalizer(inputCol="_raw", outputCol="features", p=2.0).transform(raw).drop("_raw")
-
-
-def train_lists(items: DataFrame, vec_col: str, n_lists: int | None = None, seed: int = 7,
-                max_iter: int = 10) -> np.ndarray:
-    """Cluster centres (``n_lists`` x dim, unit rows) of the usable vectors in ``items``.
+def segment_lists(index: DataFrame, folder: str, centres: np.ndarray | None = None) -> VectorLists:
+    """Store the segments of a vector index in ``folder``, ready for :func:`approx_vector_top_k`.
 
-    ``n_lists`` defaults to about the square root of the item count. The centres are a
-    bounded model (``n_lists`` rows), so they are shipped to the tasks. Lists only steer
-    the search, so a few iterations are enough.
+    When the index has changed, pass the ``centres`` of the earlier lists: then nothing is trained.
     """
-    usable = items.where(F.col(vec_col).isNotNull() & ~vec.is_zero_vector(vec_col))
-    distinct = usable.select(vec_col).distinct().count()
-    if n_lists is None:
-        n_lists = int(round(math.sqrt(distinct)))
-    # k-means cannot place more centres than there are distinct points.
-    n_lists = max(1, min(n_lists, distinct))
-    # k-means scans its input once per iteration: keep it materialised for the fit.
-    feats = _unit_features(usable, vec_col, []).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = KMeans(k=n_lists, seed=seed, maxIter=max_iter, initMode="k-means||").fit(feats)
-    finally:
-        feats.unpersist()
-    centres = np.array(model.clusterCenters(), dtype=np.float64)
-    norms = np.linalg.norm(centres, axis=1)
-    norms[norms == 0] = 1.0
-    return centres / norms[:, None]
-
-
-def _assign(df: DataFrame, vec_col: str, centres: np.ndarray) -> DataFrame:
-    """Add ``_list`` (nearest centre) and ``_cos`` (cosine to it); unusable vectors dropped."""
-    bc = df.sparkSession.sparkContext.broadcast(centres)
-
-    @F.pandas_udf(T.StructType([T.StructField("list", T.IntegerType()), T.StructField("cos", T.DoubleType())]))
-    def nearest(vs: pd.Series) -> pd.DataFrame:
-        c = bc.value
-        lists, coss = [], []
-        for v in vs:
-            x = None if v is None else np.asarray(v, dtype=np.float64)
-            nx = 0.0 if x is None or len(x) != c.shape[1] else np.linalg.norm(x)
-            if nx == 0:
-                lists.append(None)
-                coss.append(None)
-                continue
-            sims = c @ (x / nx)
-            best = int(np.argmax(sims))
-            lists.append(best)
-            coss.append(float(sims[best]))
-        return pd.DataFrame({"list": pd.array(lists, dtype="Int32"), "cos": pd.array(coss, dtype="Float64")})
-
-    placed = df.withColumn("_a", nearest(F.col(vec_col)))
-    return (placed.where(F.col("_a.list").isNotNull())
-            .withColumn("_list", F.col("_a.list")).withColumn("_cos", F.col("_a.cos")).drop("_a"))
-
-
-#: A request visits lists holding at least this many rows per requested result.
-ITEMS_PER_RESULT = 8
-#: Rounding allowance when comparing a list's bound with a threshold.
-_SLACK = 1e-9
-
-
-def _visits(df: DataFrame, vec_col: str, centres: np.ndarray, radius: np.ndarray, counts: np.ndarray,
-            n_probe: int, k: F.Column, threshold: float | None) -> DataFrame:
-    """Add ``_lists``: the lists a query visits.
-
-    Top-k: the ``n_probe`` nearest lists, extended nearest-first until they hold
-    ``ITEMS_PER_RESULT * k`` rows. With ``threshold``: every list that may hold a row with
-    cosine >= ``threshold``. A list whose centre is at angle ``a`` from the query and whose
-    rows lie within angle ``r`` of the centre can hold no row with cosine above
-    ``cos(max(0, a - r))``.
-    """
-    bc = df.sparkSession.sparkContext.broadcast((centres, radius, counts))
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def visit(vs: pd.Series, ks: pd.Series) -> pd.Series:
-        c, r, n = bc.value
-        res = []
-        for v, want in zip(vs, ks):
-            x = None if v is None else np.asarray(v, dtype=np.float64)
-            nx = 0.0 if x is None or len(x) != c.shape[1] else np.linalg.norm(x)
-            if nx == 0:
-                res.append([])
-                continue
-            sims = np.clip(c @ (x / nx), -1.0, 1.0)
-            if threshold is None:
-                order = np.argsort(-sims, kind="stable")
-                covering = int(np.searchsorted(np.cumsum(n[order]), ITEMS_PER_RESULT * int(want))) + 1
-                res.append(order[:max(n_probe, covering)].tolist())
-            else:
-                bound = np.cos(np.maximum(0.0, np.arccos(sims) - r))
-                res.append(np.nonzero(bound >= threshold - _SLACK)[0].tolist())
-        return pd.Series(res)
-
-    return df.withColumn("_lists", visit(F.col(vec_col), k.cast("int")))
-
-
-def ivf_search(queries: DataFrame, items: DataFrame, q_id: list[str], q_vec: str, i_cols: list[str],
-               i_vec: str, tie: list[str], k_col: str | None = None, k: int = 5,
-               threshold: float | None = None, exclude_same=(), n_lists: int | None = None,
-               n_probe: int | None = None, seed: int = 7) -> DataFrame:
-    """:func:`drivelake.operators.similarity.blocked_search` through an IVF index.
-
-    Top-k visits the ``n_probe`` lists nearest to each query (default: the square root of
-    the number of lists), so a near row in an unvisited list can be missed. Threshold
-    search visits just the lists that can hold a row at or above the threshold. Rows
-    without a usable vector are left out.
-
-    A list's rows are copied only for the queries that visit that list, once per
-    ``QUERY_BLOCK`` of them, and lists nobody visits are not shuffled at all.
-    """
-    ship_package(items.sparkSession)
-    centres = train_lists(items, i_vec, n_lists, seed)
-    n_lists = centres.shape[0]
-    if n_probe is None:
-        n_probe = int(math.ceil(math.sqrt(n_lists)))
-    placed = _assign(items.select(*i_cols, i_vec), i_vec, centres)
-    stats = placed.groupBy("_list").agg(F.count(F.lit(1)).alias("_n"), F.min("_cos").alias("_min_cos"))
-    # n_lists rows: list sizes and radii steer which lists each query visits.
-    counts, radius = np.zeros(n_lists), np.zeros(n_lists)
-    for row in stats.collect():
-        counts[row["_list"]] = row["_n"]
-        # A small allowance keeps the radius safe against rounding in the cosines.
-        radius[row["_list"]] = math.acos(max(-1.0, min(1.0, row["_min_cos"]))) + 1e-6
-    q_keep = list(dict.fromkeys([*q_id, *([k_col] if k_col else []), *[a for a, _ in exclude_same]]))
-    want = F.col(k_col) if k_col else F.lit(k)
-    visiting = _visits(queries.select(*q_keep, q_vec), q_vec, centres, radius, counts, n_probe, want, threshold)
-    # Read twice below, to size the cells and to fill them.
-    visiting = visiting.withColumn("_list", F.explode("_lists")).drop("_lists").checkpoint()
-    visitors = visiting.groupBy("_list").agg(F.count(F.lit(1)).alias("_visitors"))
-    cells = F.broadcast(stats.join(visitors, "_list").select(  # one row per list: n_lists rows, a fixed bound
-        "_list", F.ceil(F.col("_n") / ITEM_BLOCK).cast("int").alias("_subs"),
-        F.ceil(F.col("_visitors") / QUERY_BLOCK).cast("int").alias("_qbs")))
-    # Cogroup keys (_list, _sub, _qb) are ints on both sides, so equal keys hash alike.
-    keys = ["_list", "_sub", "_qb"]
-    placed = (placed.drop("_cos").withColumnRenamed(i_vec, "_ivec").join(cells, "_list")
-              .withColumn("_sub", F.pmod(F.xxhash64(*i_cols), F.col("_subs")).cast("int"))
-              .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_qbs") - 1))).drop("_subs", "_qbs"))
-    probes = (visiting.withColumnRenamed(q_vec, "_qvec").join(cells, "_list")
-              .withColumn("_qb", F.pmod(F.xxhash64(*q_id), F.col("_qbs")).cast("int"))
-              .withColumn("_sub", F.explode(F.sequence(F.lit(0), F.col("_subs") - 1))).drop("_subs", "_qbs"))
-    q_fields = {f.name: f for f in queries.schema.fields}
-    i_fields = {f.name: f for f in items.schema.fields}
-    schema = T.StructType([*[q_fields[c] for c in q_id], *[i_fields[c] for c in i_cols],
-                           T.StructField("similarity", T.DoubleType())])
-    excl = list(exclude_same)
-
-    def cell(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
-        return _cell_top_k(qpdf, ipdf, q_id, i_cols, tie, k_col, k, excl, threshold)
-
-    found = probes.groupBy(*keys).cogroup(placed.groupBy(*keys)).applyInPandas(cell, schema=schema)
-    if threshold is not None:
-        return found
-    order = Window.partitionBy(*q_id).orderBy(F.desc_nulls_last("similarity"), *[F.asc_nulls_last(c) for c in tie])
-    ranked = found.withColumn("rank", F.row_number().over(order).cast("int"))
-    return (ranked.join(queries.select(*q_id, want.alias("_k")), q_id)
-            .where(F.col("rank") <= F.col("_k")).drop("_k"))
+    items = index.select("vehicle_id", "chunk_id", "text_repr", "vector").distinct()
+    return vector_lists.build(items, "vector", folder, centres=centres)
 
 
-def approx_vector_top_k(search_log: DataFrame, index: DataFrame, n_lists: int | None = None,
-                        n_probe: int | None = None) -> DataFrame:
-    """Approximate top-k segments for every servable logged request (IVF search)."""
+def approx_vector_top_k(search_log: DataFrame, lists: VectorLists, n_probe: int | None = None) -> DataFrame:
+    """Approximate top-k segments for every servable logged request, from :func:`segment_lists`."""
     reqs = search.valid_requests(search_log).select("request_id", "query_vec", "k")
-    items = index.select("vehicle_id", "chunk_id", "text_repr", "vector").distinct()
-    out = ivf_search(reqs, items, ["request_id"], "query_vec", ["vehicle_id", "chunk_id", "text_repr"],
-                     "vector", search.TIE_BREAK, k_col="k", n_lists=n_lists, n_probe=n_probe)
+    out = vector_lists.nearest(reqs, lists, ["request_id"], "query_vec", ["vehicle_id", "chunk_id", "text_repr"],
+                               "vector", search.TIE_BREAK, k_col="k", n_probe=n_probe)
     return out.select("request_id", "rank", "vehicle_id", "chunk_id", "similarity")
 
 
-def approx_near_duplicate_segments(index: DataFrame, threshold: float = 0.95, n_lists: int | None = None,
-                                   n_probe: int | None = None) -> DataFrame:
-    """Pairs of different segments whose vectors have cosine >= ``threshold`` (IVF search).
+def approx_near_duplicate_segments(index: DataFrame, threshold: float = 0.95) -> DataFrame:
+    """Pairs of different segments whose vectors have cosine >= ``threshold``.
 
     Every returned pair's similarity is exact, so no pair below the threshold appears;
     lists are skipped only when their radius proves they hold no such pair.
@@ -239,10 +69,10 @@ def approx_near_duplicate_segments(index: DataFrame, threshold: float = 0.95, n_
     items = search.segment_items(index)
     nbrs = items.select(F.col("vehicle_id").alias("nb_vehicle_id"), F.col("chunk_id").alias("nb_chunk_id"),
                         "vector")
-    found = ivf_search(items, nbrs, ["vehicle_id", "chunk_id"], "vector", ["nb_vehicle_id", "nb_chunk_id"],
-                       "vector", ["nb_vehicle_id", "nb_chunk_id"], threshold=threshold,
-                       exclude_same=[("vehicle_id", "nb_vehicle_id"), ("chunk_id", "nb_chunk_id")],
-                       n_lists=n_lists, n_probe=n_probe)
+    lists = vector_lists.build(nbrs, "vector", scratch_path(index.sparkSession, "segment-lists"))
+    found = vector_lists.nearest(items, lists, ["vehicle_id", "chunk_id"], "vector", ["nb_vehicle_id", "nb_chunk_id"],
+                                 "vector", ["nb_vehicle_id", "nb_chunk_id"], threshold=threshold,
+                                 exclude_same=[("vehicle_id", "nb_vehicle_id"), ("chunk_id", "nb_chunk_id")])
     a_first = (F.col("vehicle_id") < F.col("nb_vehicle_id")) | (
         (F.col("vehicle_id") == F.col("nb_vehicle_id")) & (F.col("chunk_id") < F.col("nb_chunk_id")))
     pairs = found.select(
@@ -262,7 +92,7 @@ def segment_kmeans(index: DataFrame, k: int = 8, seed: int = 7, max_iter: int =
     ``cluster`` and ``similarity`` (cosine to its cluster centre).
     """
     items = search.segment_items(index)
-    feats = _unit_features(items, "vector", ["vehicle_id", "chunk_id", "vector"]).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = unit_features(items, "vector", ["vehicle_id", "chunk_id", "vector"]).persist(StorageLevel.MEMORY_AND_DISK)
     distinct = feats.select("vector").distinct().count()
     # k-means cannot place more centres than there are distinct points.
     k = max(1, min(k, distinct))

@@ -8,7 +8,7 @@ import pytest
 from compare import data_dir
 from drivelake import jobs, schemas
 from drivelake.operators import approx, encoders, search
-from drivelake.operators import similarity
+from drivelake.operators import similarity, vector_lists
 from drivelake.sources.warehouse import Warehouse
 
 
@@ -93,11 +93,16 @@ def test_duplicate_vectors_finds_the_tie(spark, random_index):
     assert pairs == [("v0", 3, "v1", 10)]
 
 
-def test_approximate_top_k_recall_on_odd_tables(spark):
+def test_approximate_top_k_recall_on_odd_tables(spark, tmp_path, monkeypatch):
     folder = data_dir("odd")
     wh = Warehouse(spark, folder)
     exact = jobs.batch_vector_search(spark, folder).collect()
-    found = approx.approx_vector_top_k(wh.read("search_log"), wh.read("segment_index")).collect()
+    first = approx.segment_lists(wh.read("segment_index"), str(tmp_path / "lists"))
+    # From here on, neither a search nor a changed index may train anything.
+    monkeypatch.setattr(vector_lists, "KMeans", None)
+    found = approx.approx_vector_top_k(wh.read("search_log"), vector_lists.load(spark, str(tmp_path / "lists"))).collect()
+    again = approx.segment_lists(wh.read("segment_index"), str(tmp_path / "again"), centres=first.centres)
+    assert sorted(approx.approx_vector_top_k(wh.read("search_log"), again).collect()) == sorted(found)
     assert len({(r["request_id"], r["vehicle_id"], r["chunk_id"]) for r in found}) == len(found)
     want, got = {}, {}
     for r in exact:
@@ -109,6 +114,19 @@ def test_approximate_top_k_recall_on_odd_tables(spark):
     assert recall >= 0.9
 
 
+def test_lists_hold_every_usable_vector_once(spark, tmp_path):
+    rows = [(i, [float(i % 7), 1.0]) for i in range(300)] + [(300, None), (301, [0.0, 0.0])]
+    items = spark.createDataFrame(rows, "id int, v array<float>")
+    lists = vector_lists.build(items, "v", str(tmp_path / "some"), n_lists=3)
+    assert sorted(r["id"] for r in lists.rows.collect()) == list(range(300))
+    assert lists.counts.sum() == 300 and len(lists.centres) <= 3
+    queries = spark.createDataFrame([(1, [3.0, 1.0])], "q int, w array<float>")
+    none = vector_lists.build(items.where("id > 299"), "v", str(tmp_path / "none"))
+    assert vector_lists.nearest(queries, none, ["q"], "w", ["id"], "v", ["id"]).count() == 0
+    best = vector_lists.nearest(queries, lists, ["q"], "w", ["id"], "v", ["id"], k=3).orderBy("rank").collect()
+    assert [r["id"] for r in best] == [3, 10, 17]
+
+
 def test_near_duplicates_are_above_threshold_and_complete(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(40, 16))
