@@ -44,14 +44,14 @@ def _matrix(series: pd.Series, dim: int | None) -> tuple[np.ndarray, np.ndarray]
     return out, ok
 
 
-def _seq_dot(rows: np.ndarray, v: np.ndarray) -> np.ndarray:
-    """Dot products summed left to right over the dimensions, as SQL engines do.
+def _seq_dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Dot products of the rows of two matrices, summed left to right, as SQL engines do.
 
     Equal inputs always give equal results, so exact ties stay ties.
     """
-    acc = np.zeros(rows.shape[0])
-    for j in range(rows.shape[1]):
-        acc += rows[:, j] * v[j]
+    acc = np.zeros(a.shape[0])
+    for j in range(a.shape[1]):
+        acc += a[:, j] * b[:, j]
     return acc
 
 
@@ -64,6 +64,8 @@ def _seq_norms(m: np.ndarray) -> np.ndarray:
 
 #: Candidates within this distance of the k-th best approximate score are rescored.
 _MARGIN = 1e-9
+#: Pairs that are rescored at once.
+PAIRS_AT_ONCE = 8192
 
 
 def _cell_top_k(queries: pd.DataFrame, items: pd.DataFrame, q_id: list[str], i_cols: list[str],
@@ -97,42 +99,40 @@ def _cell_top_k(queries: pd.DataFrame, items: pd.DataFrame, q_id: list[str], i_c
         excluded[:] = True
         for qc, ic in exclude_same:
             excluded &= queries[qc].to_numpy()[:, None] == items[ic].to_numpy()[None, :]
-    idx = np.arange(len(items))
-    pieces = []
+    # Candidates of all queries as pairs of positions; those without a score follow the scored ones.
+    asked, found, wanted = [], [], np.full(len(queries), k)
+    if k_col:
+        wanted = queries[k_col].to_numpy().astype(np.int64)
     for r in range(len(queries)):
         allowed = ~excluded[r]
         scored = allowed & iok if qok[r] else np.zeros(len(items), dtype=bool)
+        cand = np.flatnonzero(scored)
         if threshold is not None:
-            cand = idx[scored & (approx[r] >= threshold - _MARGIN)]
-        else:
-            kk = int(queries[k_col].iloc[r]) if k_col else k
-            ranked_pool = idx[scored]
-            if len(ranked_pool) > kk:
-                kth = np.partition(approx[r][ranked_pool], len(ranked_pool) - kk)[len(ranked_pool) - kk]
-                cand = ranked_pool[approx[r][ranked_pool] >= kth - _MARGIN]
-            else:
-                cand = ranked_pool
-            unscored = idx[allowed & ~scored][:max(0, kk - len(cand))]
-        exact = _seq_dot(im[cand], qm[r]) / (inorm[cand] * qn[r]) if len(cand) else np.zeros(0)
-        if threshold is not None:
-            keep = exact >= threshold
-            pick, sims = cand[keep], exact[keep]
+            cand = cand[approx[r][cand] >= threshold - _MARGIN]
         else:
-            order = np.lexsort((cand, -exact))[:kk]
-            pick, sims = cand[order], exact[order]
-            if len(pick) < kk and len(unscored):
-                pick = np.concatenate([pick, unscored])
-                sims = np.concatenate([sims, np.full(len(unscored), np.nan)])
-        if len(pick) == 0:
-            continue
-        part = items.iloc[pick][i_cols].reset_index(drop=True)
-        part["similarity"] = np.where(np.isnan(sims), None, sims)
-        for c in reversed(q_id):
-            part.insert(0, c, queries[c].iloc[r])
-        pieces.append(part[out_cols])
-    if not pieces:
-        return empty
-    return pd.concat(pieces, ignore_index=True)
+            kk = wanted[r]
+            if len(cand) > kk:
+                kth = np.partition(approx[r][cand], len(cand) - kk)[len(cand) - kk]
+                cand = cand[approx[r][cand] >= kth - _MARGIN]
+            cand = np.concatenate([cand, np.flatnonzero(allowed & ~scored)[:max(0, kk - len(cand))]])
+        asked.append(np.full(len(cand), r))
+        found.append(cand)
+    q, i = np.concatenate(asked), np.concatenate(found)
+    exact = np.full(len(q), np.nan)
+    scored = np.flatnonzero(qok[q] & iok[i])
+    for at in range(0, len(scored), PAIRS_AT_ONCE):
+        some = scored[at:at + PAIRS_AT_ONCE]
+        exact[some] = _seq_dot(im[i[some]], qm[q[some]]) / (inorm[i[some]] * qn[q[some]])
+    if threshold is not None:
+        keep = np.flatnonzero(exact >= threshold)
+    else:
+        order = np.lexsort((i, -exact, q))
+        place = np.arange(len(q)) - np.searchsorted(q[order], q[order])
+        keep = order[place < wanted[q[order]]]
+    out = pd.concat([queries[q_id].iloc[q[keep]].reset_index(drop=True),
+                     items[i_cols].iloc[i[keep]].reset_index(drop=True)], axis=1)
+    out["similarity"] = exact[keep]
+    return out[out_cols]
 
 
 def _blocks(n: int, size: int) -> int:
