@@ -46,13 +46,15 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and its edited text, and search near ones for each twentieth.
 
     For ids divisible by 20, ``n_near`` is the number of other documents as near as near copies
-    are, and ``near`` has their fingerprints; the ``fingerprint`` column tells whose these are.
+    are. Documents that such a search links share their ``near_group``; others have their own
+    fingerprint there.
     """
     prints = staged(simhash.edit_stability(read_table(spark, folder, "documents"), staged), "fingerprints")
     queried = F.pmod("doc_id", F.lit(20)) == 0
-    near = simhash.count_near(prints.select("fingerprint", queried.alias("queried")), simhash.NEAR_COPY)
+    near = simhash.near_groups(prints.select("fingerprint", queried.alias("queried")), simhash.NEAR_COPY)
     return prints.join(near, "fingerprint", "left").select(
-        *prints.columns, *[F.when(queried, F.col(c)).alias(c) for c in ("n_near", "near")])
+        *prints.columns, F.when(queried, F.col("n_near")).alias("n_near"),
+        F.coalesce("near_group", "fingerprint").alias("near_group"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from drivelake.llm.common import STEP, mixed, staged, texts_of, word_hashes
+from drivelake.llm.components import components
 
 BITS = 128
 #: Terms per block of the vote, and the word length from which terms weigh alike.
@@ -26,6 +27,8 @@ BLOCK, LONG_WORD = 4096, 12
 NEAR_COPY = 23
 #: Blocks of 16 bits in a fingerprint, and the least number and largest size of search shards.
 PARTS, SHARDS, SHARD = BITS // 16, 32, 1 << 19
+#: Fingerprints that are searched for in one shard at once.
+ASKED = 1 << 16
 
 
 def fingerprint(text: str) -> bytes:
@@ -186,35 +189,79 @@ def _numbers(fingerprints: list[str]) -> np.ndarray:
     return np.frombuffer(bytes.fromhex("".join(fingerprints)), np.uint64).reshape(-1, 2)
 
 
-def count_near(prints: DataFrame, radius: int = 3) -> DataFrame:
-    """For queried rows, the other documents within ``radius`` bits; ``NEAR_COPY`` finds near copies.
+def _forest(found: Iterator[tuple[int, np.ndarray]], n_known: int) -> Iterator[tuple[int, int, bool]]:
+    """Links that connect whatever ``found`` connects: at most one per known and per asked position.
 
-    ``prints`` has ``fingerprint`` and the flag ``queried``. Returns, for every fingerprint of a
-    queried row, ``n_near``, the number of other rows within the radius, and ``near``, their
-    distinct fingerprints in order, without its own. The search is exact for every radius. Equal
-    fingerprints are searched once; the others are dealt into shards by a hash, and each shard
-    is searched for all queried ones.
+    ``found`` gives for each asked position, in order, the known ones near it. Yields the asked
+    position, the other end, and whether that is a known one or else an earlier asked one.
+    """
+    first, parent = np.full(n_known, -1), []
+
+    def root(at: int) -> int:
+        while parent[at] != at:
+            parent[at] = at = parent[parent[at]]
+        return at
+
+    for asked, at in found:
+        parent.append(asked)
+        new = at[first[at] < 0]
+        first[new] = asked
+        yield from ((asked, k, True) for k in new.tolist())
+        for other in np.unique(first[at]).tolist():
+            if root(other) != root(asked):
+                parent[root(other)] = root(asked)
+                yield asked, other, False
+
+
+def near_groups(prints: DataFrame, radius: int = 3) -> DataFrame:
+    """Near fingerprints of queried rows, exact for every radius; ``NEAR_COPY`` finds near copies.
+
+    ``prints`` has ``fingerprint`` and the flag ``queried``. Two fingerprints are linked if they
+    differ in at most ``radius`` bits and a queried row has one of them. Returns, for every
+    fingerprint that is queried or linked, ``near_group``, the smallest one reachable over links,
+    and ``n_near``: for queried ones the number of other rows within the radius, else NULL.
+    An empty table gives an empty result; NULL fingerprints are left out.
+
+    Equal fingerprints are searched once. Both the distinct ones and the queried ones among them
+    are dealt into shards by a hash, and each pair of shards is searched by itself, so no task
+    holds more than one shard of either. A search passes on only as many links as connect
+    what it found, so a large group of near copies gives no more of them than it has members.
     """
     if not 0 <= radius < BITS:
         raise ValueError(f"radius must be from 0 to {BITS - 1}")
-    distinct = staged(prints.groupBy("fingerprint").agg(
+    distinct = staged(prints.where("fingerprint is not null").groupBy("fingerprint").agg(
         F.count("*").alias("n"), F.max("queried").alias("queried")), "distinct")
-    shards = max(SHARDS, -(-distinct.count() // SHARD))
-    dealt = distinct.select("fingerprint", "n", F.pmod(F.xxhash64("fingerprint"), F.lit(shards)).cast("int").alias("shard"))
-    wanted = distinct.where("queried").select(
-        "fingerprint", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    n_known, n_asked = distinct.agg(F.count("*"), F.count_if("queried")).first()
+    shards, groups = max(SHARDS, -(-n_known // SHARD)), max(1, -(-n_asked // ASKED))
+
+    def dealt(count: int, seed: int):
+        return F.pmod(F.xxhash64("fingerprint", F.lit(seed)), F.lit(count)).cast("int")
+
+    def every(count: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    known = distinct.select("fingerprint", "n", dealt(shards, 0).alias("shard"), every(groups).alias("asked"))
+    wanted = distinct.where("queried").select("fingerprint", dealt(groups, 1).alias("asked"), every(shards).alias("shard"))
 
     def search(held: pa.Table, asked: pa.Table) -> pa.Table:
-        known, names = held["fingerprint"].to_pylist(), asked["fingerprint"].to_pylist()
-        copies, rows = held["n"].to_numpy(), []
-        for name, at in zip(names, near_positions(_numbers(known), _numbers(names), radius)):
-            if len(at):
-                rows.append((name, int(copies[at].sum()), [known[i] for i in at if known[i] != name]))
-        columns = list(zip(*rows)) or [()] * 3
-        return pa.table({"fingerprint": pa.array(columns[0], pa.string()), "n": pa.array(columns[1], pa.int64()),
-                         "near": pa.array(columns[2], pa.list_(pa.string()))})
-
-    found = dealt.groupBy("shard").cogroup(wanted.groupBy("shard")).applyInArrow(
-        search, "fingerprint string, n long, near array<string>")
-    return found.groupBy("fingerprint").agg(
-        (F.sum("n") - 1).alias("n_near"), F.sort_array(F.flatten(F.collect_list("near"))).alias("near"))
+        names, questions = held["fingerprint"].to_pylist(), asked["fingerprint"].to_pylist()
+        copies, counts = held["n"].to_numpy(), []
+
+        def found():
+            for k, at in enumerate(near_positions(_numbers(names), _numbers(questions), radius)):
+                counts.append(int(copies[at].sum()))
+                yield k, at
+
+        links = [(questions[k], names[v] if is_known else questions[v])
+                 for k, v, is_known in (_forest(found(), len(names)) if names and questions else ())]
+        u, v = zip(*links) if links else ((), ())
+        return pa.table({"fingerprint": pa.array([*questions[:len(counts)], *u], pa.string()),
+                         "other": pa.array([*[None] * len(counts), *v], pa.string()),
+                         "n": pa.array([*counts, *[None] * len(u)], pa.int64())})
+
+    found = staged(known.groupBy("shard", "asked").cogroup(wanted.groupBy("shard", "asked")).applyInArrow(
+        search, "fingerprint string, other string, n long"), "near")
+    counted = found.where("other is null").groupBy("fingerprint").agg((F.sum("n") - 1).alias("n_near"))
+    linked = components(found.where("fingerprint <> other").select(F.col("fingerprint").alias("u"), F.col("other").alias("v")))
+    return counted.join(linked.withColumnRenamed("id", "fingerprint"), "fingerprint", "full").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("near_group"), "n_near")

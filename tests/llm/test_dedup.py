@@ -3,6 +3,7 @@
 import random
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from drivelake.llm import passages, simhash
@@ -100,23 +101,48 @@ def test_near_fingerprints_match_all_pairs(spark):
     prints = [rng.getrandbits(128) for _ in range(40)]
     prints += [p ^ sum(1 << b for b in rng.sample(range(128), k)) for p in prints for k in (0, 1, 2, 3, 4)]
     rows = spark.createDataFrame([(f"{p:032x}", i % 3 == 0) for i, p in enumerate(prints)], "fingerprint string, queried boolean")
-    got = {r["fingerprint"]: r["n_near"] for r in simhash.count_near(rows).collect()}
+    got = {r["fingerprint"]: r["n_near"] for r in simhash.near_groups(rows).collect()}
     for i, p in enumerate(prints):
         if i % 3 == 0:
             assert got[f"{p:032x}"] == sum((p ^ q).bit_count() <= 3 for q in prints) - 1
 
 
-def test_near_copies_are_found_and_named(spark):
+@pytest.mark.parametrize("asked", [1 << 16, 7])
+def test_near_groups_match_a_walk_over_all_links(spark, monkeypatch, asked):
+    monkeypatch.setattr(simhash, "ASKED", asked)
     rng = random.Random(7)
     prints = [rng.getrandbits(128) for _ in range(30)]
     prints += [p ^ sum(1 << b for b in rng.sample(range(128), k)) for p in prints for k in (0, 11, 22, 23, 24)]
-    rows = spark.createDataFrame([(f"{p:032x}", i < 30) for i, p in enumerate(prints)], "fingerprint string, queried boolean")
-    got = {r["fingerprint"]: r for r in simhash.count_near(rows, simhash.NEAR_COPY).collect()}
-    assert len(got) == 30
-    for p in prints[:30]:
-        near = [f"{q:032x}" for q in prints if (p ^ q).bit_count() <= 23]
-        assert got[f"{p:032x}"]["n_near"] == len(near) - 1 >= 4
-        assert got[f"{p:032x}"]["near"] == sorted({*near} - {f"{p:032x}"})
+    # A chain: each is near the next one only, and one link is missing as neither end is queried.
+    chain = [sum(1 << b for b in range(15 * k)) for k in range(8)]
+    asking = {*prints[:30], *(chain[k] for k in (1, 3, 6))}
+    prints += chain
+    rows = spark.createDataFrame([(f"{p:032x}", p in asking) for p in prints] + [(None, True)],
+                                 "fingerprint string, queried boolean")
+    got = {r["fingerprint"]: (r["near_group"], r["n_near"]) for r in
+           simhash.near_groups(rows, simhash.NEAR_COPY).collect()}
+    near = {p: {q for q in prints if (p ^ q).bit_count() <= 23} for p in prints}
+    group = {p: p for p in prints}
+    for _ in prints:
+        for p in asking:
+            least = min(group[q] for q in near[p])
+            group.update(dict.fromkeys(near[p], least))
+    linked = set().union(*(near[p] for p in asking))
+    assert got == {f"{p:032x}": (f"{group[p]:032x}", sum(q in near[p] for q in prints) - 1 if p in asking else None)
+                   for p in linked}
+    assert len({group[p] for p in chain}) == 2
+
+
+def test_links_of_a_large_group_stay_few():
+    everything = ((k, np.arange(500)) for k in range(300))
+    assert len(list(simhash._forest(everything, 500))) <= 800
+
+
+def test_no_fingerprints_have_no_groups(spark):
+    none = spark.createDataFrame([], "fingerprint string, queried boolean")
+    assert simhash.near_groups(none).count() == 0
+    unasked = spark.createDataFrame([("0" * 32, False)], none.schema)
+    assert simhash.near_groups(unasked).count() == 0
 
 
 def test_one_changed_word_stays_a_near_copy():
