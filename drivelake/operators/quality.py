@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from drivelake.functions.numbers import nan_to_null
 from drivelake.functions.timecols import epoch_micros
@@ -18,10 +19,12 @@ def dedup_log(log: DataFrame) -> DataFrame:
     """One row per distinct log row over all columns.
 
     Spark's grouping treats NULL as equal to NULL and NaN as equal to NaN, which is the
-    comparison wanted here. Partial deduplication runs before the shuffle, so repeated
-    uploads are collapsed map-side.
+    comparison wanted here. Most rows of a log are distinct, so they are spread first and compared
+    afterwards: a task then holds its share of them, not all rows of the piece of file it reads.
     """
-    return log.dropDuplicates()
+    # Equal numbers may be stored as different bits (0.0 and -0.0), so the other columns spread the rows.
+    spread = [f.name for f in log.schema if not isinstance(f.dataType, T.FractionalType)]
+    return log.repartition(*spread).dropDuplicates()
 
 
 def gps_fix_quality(gps: DataFrame) -> DataFrame:

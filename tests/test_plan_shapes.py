@@ -30,6 +30,12 @@ def test_scans_prune_columns_and_push_filters(wh):
     assert "ReadSchema: struct<ts:timestamp_ntz,vehicle_id:string>" in gps_plan
 
 
+def test_distinct_rows_are_spread_before_they_are_compared(wh):
+    """No table of all rows in a piece of file is built in front of the shuffle."""
+    plan = _plan(quality.dedup_log(wh.read("can_log")))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
 def test_log_lookup_is_a_top_n(wh):
     df = logs.query_logs({"gps_log": wh.read("gps_log"), "can_log": wh.read("can_log")}, vehicle_id="KX-TEST-0001")
     plan = _plan(df)
