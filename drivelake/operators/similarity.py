@@ -27,6 +27,8 @@ from drivelake.session import ship_package
 #: Rows per query block and per item block of one cogroup cell.
 QUERY_BLOCK = 1024
 ITEM_BLOCK = 4096
+#: Items are copied once per query block: beyond this many, the blocks grow, up to ``GROWTH`` times.
+QUERY_BLOCKS, GROWTH = 8, 8
 
 
 def _matrix(series: pd.Series, dim: int | None) -> tuple[np.ndarray, np.ndarray]:
@@ -66,6 +68,8 @@ def _seq_norms(m: np.ndarray) -> np.ndarray:
 _MARGIN = 1e-9
 #: Pairs that are rescored at once.
 PAIRS_AT_ONCE = 8192
+#: Scores of queries and items that are held at once: equal vectors can make every item a candidate.
+SCORES_AT_ONCE = 1 << 19
 
 
 def _cell_top_k(queries: pd.DataFrame, items: pd.DataFrame, q_id: list[str], i_cols: list[str],
@@ -93,50 +97,56 @@ def _cell_top_k(queries: pd.DataFrame, items: pd.DataFrame, q_id: list[str], i_c
     iok &= inorm > 0
     qu = np.where(qok[:, None], qm / np.where(qn > 0, qn, 1.0)[:, None], 0.0)
     iu = np.where(iok[:, None], im / np.where(inorm > 0, inorm, 1.0)[:, None], 0.0)
-    approx = qu @ iu.T
-    excluded = np.zeros(approx.shape, dtype=bool)
-    if exclude_same:
-        excluded[:] = True
+    wanted = queries[k_col].to_numpy().astype(np.int64) if k_col else np.full(len(queries), k)
+
+    def best(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions of some queries and of their best items, with the exact similarities."""
+        approx = qu[rows] @ iu.T
+        excluded = np.full(approx.shape, bool(exclude_same))
         for qc, ic in exclude_same:
-            excluded &= queries[qc].to_numpy()[:, None] == items[ic].to_numpy()[None, :]
-    # Candidates of all queries as pairs of positions; those without a score follow the scored ones.
-    asked, found, wanted = [], [], np.full(len(queries), k)
-    if k_col:
-        wanted = queries[k_col].to_numpy().astype(np.int64)
-    for r in range(len(queries)):
-        allowed = ~excluded[r]
-        scored = allowed & iok if qok[r] else np.zeros(len(items), dtype=bool)
-        cand = np.flatnonzero(scored)
+            excluded &= queries[qc].to_numpy()[rows, None] == items[ic].to_numpy()[None, :]
+        # Candidates as pairs of positions; those without a score follow the scored ones.
+        found = []
+        for at, r in enumerate(rows):
+            allowed = ~excluded[at]
+            scored = allowed & iok if qok[r] else np.zeros(len(items), dtype=bool)
+            cand = np.flatnonzero(scored)
+            if threshold is not None:
+                cand = cand[approx[at][cand] >= threshold - _MARGIN]
+            else:
+                kk = wanted[r]
+                if len(cand) > kk:
+                    kth = np.partition(approx[at][cand], len(cand) - kk)[len(cand) - kk]
+                    cand = cand[approx[at][cand] >= kth - _MARGIN]
+                cand = np.concatenate([cand, np.flatnonzero(allowed & ~scored)[:max(0, kk - len(cand))]])
+            found.append(cand)
+        q, i = np.repeat(rows, [len(c) for c in found]), np.concatenate(found)
+        exact = np.full(len(q), np.nan)
+        scored = np.flatnonzero(qok[q] & iok[i])
+        for at in range(0, len(scored), PAIRS_AT_ONCE):
+            some = scored[at:at + PAIRS_AT_ONCE]
+            exact[some] = _seq_dot(im[i[some]], qm[q[some]]) / (inorm[i[some]] * qn[q[some]])
         if threshold is not None:
-            cand = cand[approx[r][cand] >= threshold - _MARGIN]
+            keep = np.flatnonzero(exact >= threshold)
         else:
-            kk = wanted[r]
-            if len(cand) > kk:
-                kth = np.partition(approx[r][cand], len(cand) - kk)[len(cand) - kk]
-                cand = cand[approx[r][cand] >= kth - _MARGIN]
-            cand = np.concatenate([cand, np.flatnonzero(allowed & ~scored)[:max(0, kk - len(cand))]])
-        asked.append(np.full(len(cand), r))
-        found.append(cand)
-    q, i = np.concatenate(asked), np.concatenate(found)
-    exact = np.full(len(q), np.nan)
-    scored = np.flatnonzero(qok[q] & iok[i])
-    for at in range(0, len(scored), PAIRS_AT_ONCE):
-        some = scored[at:at + PAIRS_AT_ONCE]
-        exact[some] = _seq_dot(im[i[some]], qm[q[some]]) / (inorm[i[some]] * qn[q[some]])
-    if threshold is not None:
-        keep = np.flatnonzero(exact >= threshold)
-    else:
-        order = np.lexsort((i, -exact, q))
-        place = np.arange(len(q)) - np.searchsorted(q[order], q[order])
-        keep = order[place < wanted[q[order]]]
-    out = pd.concat([queries[q_id].iloc[q[keep]].reset_index(drop=True),
-                     items[i_cols].iloc[i[keep]].reset_index(drop=True)], axis=1)
-    out["similarity"] = exact[keep]
+            order = np.lexsort((i, -exact, q))
+            place = np.arange(len(q)) - np.searchsorted(q[order], q[order])
+            keep = order[place < wanted[q[order]]]
+        return q[keep], i[keep], exact[keep]
+
+    step = max(1, SCORES_AT_ONCE // len(items))
+    parts = [best(np.arange(at, min(at + step, len(queries)))) for at in range(0, len(queries), step)]
+    q, i, exact = map(np.concatenate, zip(*parts))
+    out = pd.concat([queries[q_id].iloc[q].reset_index(drop=True),
+                     items[i_cols].iloc[i].reset_index(drop=True)], axis=1)
+    out["similarity"] = exact
     return out[out_cols]
 
 
-def _blocks(n: int, size: int) -> int:
-    return max(1, math.ceil(n / size))
+def _blocks(n_queries: int, n_items: int) -> tuple[int, int]:
+    """Numbers of query and item blocks: enough to spread the work, few enough to copy little."""
+    queries = max(math.ceil(n_queries / (QUERY_BLOCK * GROWTH)), min(math.ceil(n_queries / QUERY_BLOCK), QUERY_BLOCKS))
+    return max(1, queries), max(1, math.ceil(n_items / (2 * ITEM_BLOCK)))
 
 
 def blocked_search(queries: DataFrame, items: DataFrame, q_id: Sequence[str], q_vec: str,
@@ -153,7 +163,7 @@ def blocked_search(queries: DataFrame, items: DataFrame, q_id: Sequence[str], q_
     q_id, i_cols, tie = list(q_id), list(i_cols), list(tie)
     ship_package(queries.sparkSession)
     n_q, n_i = queries.count(), items.count()
-    qb, ib = _blocks(n_q, QUERY_BLOCK), _blocks(n_i, ITEM_BLOCK)
+    qb, ib = _blocks(n_q, n_i)
     q_keep = list(dict.fromkeys([*q_id, *([k_col] if k_col else []), *[qc for qc, _ in exclude_same]]))
     q = (queries.select(*q_keep, F.col(q_vec).alias("_qvec"))
          .withColumn("_qb", F.pmod(F.xxhash64(*q_id), F.lit(qb)).cast("int"))

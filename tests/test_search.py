@@ -1,8 +1,10 @@
 """Vector search against brute force, and approximate answers against exact ones."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from compare import data_dir
@@ -253,3 +255,22 @@ def test_model_encoder_mean_pools_and_normalises(tmp_path):
     assert np.allclose(out[1], np.array([2.5, 1, 0]) / math.sqrt(7.25))
     assert np.allclose(out[2], out[0])
     assert np.allclose(np.linalg.norm(out, axis=1), 1.0)
+
+
+def test_equal_vectors_do_not_fill_the_memory():
+    """Every item is a candidate of every query, yet only some queries' candidates are held at once."""
+    queries = pd.DataFrame({"q": range(512), "_qvec": [np.ones(4)] * 512})
+    items = pd.DataFrame({"i": range(4096), "_ivec": [np.ones(4)] * 4096})
+    tracemalloc.start()
+    out = similarity._cell_top_k(queries, items, ["q"], ["i"], ["i"], None, 2, [], None)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert out["i"].tolist() == [0, 1] * 512
+    assert peak < 80e6
+
+
+def test_copies_of_vectors_stay_few():
+    """Each item is copied once per query block, each query once per item block."""
+    for_queries, for_items = similarity._blocks(240_000, 240_000)
+    assert for_queries + for_items <= 60
+    assert similarity._blocks(4000, 4000) == (4, 1)
