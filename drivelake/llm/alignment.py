@@ -10,6 +10,7 @@ one for each stretch of its bytes, so it doesn't keep the others waiting.
 from __future__ import annotations
 
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 from drivelake.llm.byte_pairs import byte_pairs
 from drivelake.llm.common import in_slices, texts_of
 
-#: Bytes of a text that one place in the state covers.
-STRETCH = 2048
-KEPT_LENGTH, KEPT_WORDS = 48, 200_000
+#: Bytes of a text that one place in the state covers, and texts that are aligned together.
+STRETCH, ROWS_AT_ONCE = 512, 64
+KEPT_LENGTH, KEPT_WORDS = 48, 100_000
 SPACE = "▁"
 
 
@@ -43,24 +44,35 @@ class Pieces(dict):
             raise ValueError("the model's pieces must not reach beyond a word")
         self.tokens = [bytes([int(n[3:5], 16)]) if self.model.is_byte(i) else n.replace(SPACE, " ").encode()
                        for i, n in enumerate(names)]
+        self.space = [self.model.piece_to_id(SPACE)]
         self.split = re.compile(" +[^ ]*").findall
 
-    def __missing__(self, word: str) -> bytes | None:
-        """The ids of a word, or None if their bytes aren't the word's."""
+    def pieces_of(self, words: list[str]) -> list[bytes | None]:
+        """The ids of every word, or None if their bytes aren't the word's."""
         # The model puts a space before each text, but not before an empty one.
-        ids = self.model.encode(word[1:], num_threads=1) or [self.model.piece_to_id(SPACE)]
-        same = b"".join([self.tokens[i] for i in ids]) == word.encode()
-        packed = np.array(ids, "<u4").tobytes() if same else None
-        if len(word) <= KEPT_LENGTH:
-            if len(self) >= KEPT_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes | None:
-        """The ids of ``text``, which starts with a space; None if they don't give its bytes back."""
-        packed = list(map(self.__getitem__, self.split(text)))
-        return None if None in packed else b"".join(packed)
+        found = [ids or self.space for ids in self.model.encode([w[1:] for w in words], num_threads=1)]
+        ids = np.fromiter(chain.from_iterable(found), "<u4")
+        ends = np.cumsum([0, *map(len, found)])
+        tokens = list(map(self.tokens.__getitem__, ids.tolist()))
+        packed, data = ids.tobytes(), b"".join(tokens)
+        places = np.cumsum([0, *map(len, tokens)])[ends].tolist()
+        ends = (4 * ends).tolist()
+        return [packed[a:b] if data[x:y] == word.encode() else None
+                for word, a, b, x, y in zip(words, ends, ends[1:], places, places[1:])]
+
+    def encode(self, texts: list[str]) -> list[bytes | None]:
+        """The ids of every text, empty or with a space first; None if they don't give its bytes back."""
+        split = [self.split(t) for t in texts]
+        new = list(set().union(*split) - self.keys())
+        if len(self) + len(new) > KEPT_WORDS:
+            self.clear()
+            new = list(set().union(*split))
+        self.update(zip(new, self.pieces_of(new)))
+        found = [list(map(self.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > KEPT_LENGTH:
+                del self[word]
+        return [None if None in packed else b"".join(packed) for packed in found]
 
 
 @cache
@@ -111,6 +123,32 @@ def common_ends(a: np.ndarray, b: np.ndarray, first: np.ndarray, until: np.ndarr
 ROWS = "n_a long, n_b long, n_groups long, groups string, link_a array<int>, link_b array<int>"
 
 
+def _grouped(both: Vocabularies, doc_id: pa.Array, first: list[bytes], second: list[bytes]) -> pa.RecordBatch:
+    """The result of :func:`aligned` for some texts, from their ids by each tokenizer."""
+    ids = [[np.frombuffer(b"".join(x), "<u4").astype(np.int64), np.cumsum([0, *map(len, x)]) // 4] for x in (first, second)]
+    (a, of_a), (b, of_b) = ids
+    ends_a, ends_b = np.cumsum(both.sizes[0][a]), np.cumsum(both.sizes[1][b])
+    # Both sides have the same bytes, so a place may start and end anywhere.
+    total = int(ends_a[-1]) if len(a) else 0
+    starts = np.arange(0, total, STRETCH)
+    cut_a, cut_b = common_ends(ends_a, ends_b, starts, np.append(starts[1:], total))
+    links = np.searchsorted(cut_a, of_a)
+    # A token's place among all: behind its own side's, and the other side's of earlier groups.
+    last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+    last_a[cut_a], last_b[cut_b] = 1, 1
+    group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+    order = np.empty(len(a) + len(b), np.int64)
+    order[np.arange(len(a)) + np.append(0, cut_b + 1)[group_a]] = a + last_a * len(both.sizes[0])
+    order[np.arange(len(b)) + (cut_a + 1)[group_b]] = b + 2 * len(both.sizes[0]) + last_b * len(both.sizes[1])
+    names, at = list(map(both.written.__getitem__, order.tolist())), (of_a + of_b).tolist()
+    groups = ["".join(names[x:y])[:-1] for x, y in zip(at, at[1:])]
+    offsets = pa.array(links, pa.int32())
+    return pa.RecordBatch.from_arrays([
+        doc_id, *[pa.array(np.diff(x), pa.int64()) for x in (of_a, of_b, links)], pa.array(groups, pa.string()),
+        *[pa.ListArray.from_arrays(offsets, pa.array(x, pa.int32())) for x in (a[cut_a], b[cut_b])]],
+        ["doc_id", "n_a", "n_b", "n_groups", "groups", "link_a", "link_b"])
+
+
 def aligned(docs: DataFrame, ranks: str, model: str) -> DataFrame:
     """Both tokenizers' tokens of every whole text, grouped where they end together.
 
@@ -125,34 +163,13 @@ def aligned(docs: DataFrame, ranks: str, model: str) -> DataFrame:
     """
     def align(batches):
         both = vocabularies(ranks, model)
-        written = both.written.__getitem__
         for batch in in_slices(batches):
             texts = [f" {t}" if t else "" for t in batch["text"].to_pylist()]
-            second = [both.b.encode(t) for t in texts]
-            texts = [t if s else "" for t, s in zip(texts, second)]
-            ids = [[np.frombuffer(b"".join(x), "<u4").astype(np.int64), np.cumsum([0, *map(len, x)]) // 4]
-                   for x in (both.a.encode(texts), [s or b"" for s in second])]
-            (a, of_a), (b, of_b) = ids
-            ends_a, ends_b = np.cumsum(both.sizes[0][a]), np.cumsum(both.sizes[1][b])
-            # Both sides have the same bytes, so a place may start and end anywhere.
-            total = int(ends_a[-1]) if len(a) else 0
-            first = np.arange(0, total, STRETCH)
-            cut_a, cut_b = common_ends(ends_a, ends_b, first, np.append(first[1:], total))
-            links = np.searchsorted(cut_a, of_a)
-            # A token's place among all: behind its own side's, and the other side's of earlier groups.
-            last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
-            last_a[cut_a], last_b[cut_b] = 1, 1
-            group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
-            order = np.empty(len(a) + len(b), np.int64)
-            order[np.arange(len(a)) + np.append(0, cut_b + 1)[group_a]] = a + last_a * len(both.sizes[0])
-            order[np.arange(len(b)) + (cut_a + 1)[group_b]] = b + 2 * len(both.sizes[0]) + last_b * len(both.sizes[1])
-            names, at = list(map(written, order.tolist())), (of_a + of_b).tolist()
-            groups = ["".join(names[x:y])[:-1] for x, y in zip(at, at[1:])]
-            offsets = pa.array(links, pa.int32())
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], *[pa.array(np.diff(x), pa.int64()) for x in (of_a, of_b, links)], pa.array(groups, pa.string()),
-                *[pa.ListArray.from_arrays(offsets, pa.array(x, pa.int32())) for x in (a[cut_a], b[cut_b])]],
-                ["doc_id", "n_a", "n_b", "n_groups", "groups", "link_a", "link_b"])
+            second = [s or b"" for s in both.b.encode(texts)]
+            first = both.a.encode([t if s else "" for t, s in zip(texts, second)])
+            for at in range(0, len(texts), ROWS_AT_ONCE):
+                some = slice(at, at + ROWS_AT_ONCE)
+                yield _grouped(both, batch["doc_id"][some], first[some], second[some])
 
     texts = texts_of(docs)
     return texts.mapInArrow(align, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {ROWS}")

@@ -19,7 +19,7 @@ from drivelake.llm.common import in_slices, texts_of
 #: Contractions, words, numbers and signs with the space before them, and other white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Ranks under one bit of the upper bitmap; longest part kept, in characters, and how many are.
-SPAN, KEPT_LENGTH, KEPT_PARTS = 256, 48, 500_000
+SPAN, KEPT_LENGTH, KEPT_PARTS = 256, 48, 300_000
 #: Stand for a piece that was joined to the one before it, and for the gap between two parts.
 JOINED, GAP = -1, -2
 
@@ -98,9 +98,10 @@ class BytePairs(dict):
         order = order[np.searchsorted(pairs[order], 0):]
         found, starts = np.unique(pairs[order], return_index=True)
         queue = self.queue
-        for rank, positions in zip(found.tolist(), np.split(order, starts[1:])):
+        order, starts = order.tolist(), [*starts.tolist(), len(order)]
+        for rank, x, y in zip(found.tolist(), starts, starts[1:]):
             queue.open(rank)
-            queue.buckets[rank] = positions.tolist()
+            queue.buckets[rank] = order[x:y]
 
         ids, waiting, ranks, push = pieces.tolist(), pairs.tolist(), self.ranks.get, queue.push
         after, before = list(range(1, len(data) + 1)), list(range(-1, len(data) - 1))

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from drivelake.llm import alignment, byte_pairs
 from drivelake.llm.queries import ENGLISH, MANY_LANGUAGES, WORD_PIECES, vocabulary
@@ -14,6 +15,8 @@ from drivelake.llm.queries import ENGLISH, MANY_LANGUAGES, WORD_PIECES, vocabula
 TEXTS = ["The end.", None, "", " ", "a  b\n\n c \t", "ÉTÉ déjà! don't 3.5 ***", "<|endoftext|> <s> x́ ﬁn", "日本語のテキスト 😀😀",
          "x" * 3000, "abcab" * 700, "The end.", "two▁spaces", "it's  we'll\r\n\x00 <0x41>"]
 
+WORDS = ["the", "and", "tokenizers", "alignment", "where", "reading", "unusually", "words", "end,", "together."]
+
 
 @pytest.fixture(scope="module")
 def folder():
@@ -122,6 +125,36 @@ def test_alignment_equals_sets_of_ends(spark, documents, folder):
     links.unpersist()
 
 
+def test_memory_of_a_batch_stays_small(spark, folder):
+    """A batch of texts, made up here, is aligned a few rows at a time."""
+    import tracemalloc
+
+    import pyarrow as pa
+
+    class Batches:
+        """Stands for a table: runs the function of a task on one batch."""
+        schema = {"doc_id": T.StructField("doc_id", T.LongType())}
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, task, kinds):
+            return task(iter([batch]))
+
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice(WORDS) for _ in range(700)) for _ in range(256)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    files = vocabulary(folder, ENGLISH), vocabulary(folder, WORD_PIECES)
+    assert sum(b.num_rows for b in alignment.aligned(Batches(), *files)) == len(texts)
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in alignment.aligned(Batches(), *files)) == len(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 30e6, peak
+
+
 def test_alignment_of_no_documents(documents, folder):
     links = alignment.aligned(documents([]), vocabulary(folder, ENGLISH), vocabulary(folder, WORD_PIECES))
     assert alignment.with_support(links).collect() == []
