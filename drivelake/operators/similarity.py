@@ -67,7 +67,7 @@ def _seq_norms(m: np.ndarray) -> np.ndarray:
 #: Candidates within this distance of the k-th best approximate score are rescored.
 _MARGIN = 1e-9
 #: Pairs that are rescored at once.
-PAIRS_AT_ONCE = 8192
+PAIRS_AT_ONCE = 1024
 #: Scores of queries and items that are held at once: equal vectors can make every item a candidate.
 SCORES_AT_ONCE = 1 << 19
 

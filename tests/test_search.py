@@ -269,6 +269,17 @@ def test_equal_vectors_do_not_fill_the_memory():
     assert peak < 80e6
 
 
+def test_long_vectors_are_rescored_in_small_slices():
+    queries = pd.DataFrame({"q": range(200), "_qvec": [np.ones(384)] * 200})
+    items = pd.DataFrame({"i": range(400), "_ivec": [np.ones(384)] * 400})
+    tracemalloc.start()
+    out = similarity._cell_top_k(queries, items, ["q"], ["i"], ["i"], None, 2, [], None)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert out["i"].tolist() == [0, 1] * 200
+    assert peak < 30e6
+
+
 def test_copies_of_vectors_stay_few():
     """Each item is copied once per query block, each query once per item block."""
     for_queries, for_items = similarity._blocks(240_000, 240_000)
