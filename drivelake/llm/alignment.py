@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drivelake.llm.byte_pairs import byte_pairs
+from drivelake.llm.byte_pairs import SPLIT, byte_pairs, merge_ranks
 from drivelake.llm.common import in_slices, texts_of
 
 #: Bytes of a text that one place in the state covers, and texts that are aligned together.
@@ -81,15 +81,40 @@ def pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
+class Merges:
+    """Ids of whole texts by a file of byte-level merge ranks, with the ``tiktoken`` library.
+
+    It keeps nothing of the texts, so a worker's memory doesn't grow with the words it has seen.
+    """
+
+    def __init__(self, path: str):
+        from tiktoken import Encoding
+
+        self.path, ranks = path, merge_ranks(path)
+        self.encoding = Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit numbers."""
+        try:
+            return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+        except ValueError:
+            # The library can't split a million white-space signs in a row.
+            return byte_pairs(self.path).encode([text])[0]
+
+
 class Vocabularies:
     """Both encoders, the length of every token in bytes, and every id as it is written in groups."""
 
     def __init__(self, ranks: str, model: str):
-        self.a, self.b = byte_pairs(ranks), pieces(model)
-        self.sizes = [np.fromiter(map(len, v.tokens), np.int64, len(v.tokens)) for v in (self.a, self.b)]
+        self.a, self.b = Merges(ranks), pieces(model)
+        self.sizes = [self.a.sizes, np.fromiter(map(len, self.b.tokens), np.int64, len(self.b.tokens))]
         # Per tokenizer: the id within a group, then the last id of its side of the group.
         signs = ((",", "|"), (",", ";"))
-        self.written = [f"{i}{sign}" for v, both in zip((self.a, self.b), signs) for sign in both for i in range(len(v.tokens))]
+        self.written = [f"{i}{sign}" for sizes, both in zip(self.sizes, signs) for sign in both for i in range(len(sizes))]
+        #: Ids of links take two bytes each if that is enough for all tokens.
+        self.link_id = "<u2" if max(map(len, self.sizes)) <= 1 << 16 else "<u4"
 
 
 @cache
@@ -120,7 +145,7 @@ def common_ends(a: np.ndarray, b: np.ndarray, first: np.ndarray, until: np.ndarr
     return np.sort(found[0]), np.sort(found[1])
 
 
-ROWS = "n_a long, n_b long, n_groups long, groups string, link_a array<int>, link_b array<int>"
+ROWS = "n_a long, n_b long, n_groups long, groups string, links binary"
 
 
 def _grouped(both: Vocabularies, doc_id: pa.Array, first: list[bytes], second: list[bytes]) -> pa.RecordBatch:
@@ -142,11 +167,11 @@ def _grouped(both: Vocabularies, doc_id: pa.Array, first: list[bytes], second: l
     order[np.arange(len(b)) + (cut_a + 1)[group_b]] = b + 2 * len(both.sizes[0]) + last_b * len(both.sizes[1])
     names, at = list(map(both.written.__getitem__, order.tolist())), (of_a + of_b).tolist()
     groups = ["".join(names[x:y])[:-1] for x, y in zip(at, at[1:])]
-    offsets = pa.array(links, pa.int32())
+    linked = np.column_stack([a[cut_a], b[cut_b]]).astype(both.link_id)
+    packed = [linked[x:y].tobytes() for x, y in zip(links, links[1:])]
     return pa.RecordBatch.from_arrays([
         doc_id, *[pa.array(np.diff(x), pa.int64()) for x in (of_a, of_b, links)], pa.array(groups, pa.string()),
-        *[pa.ListArray.from_arrays(offsets, pa.array(x, pa.int32())) for x in (a[cut_a], b[cut_b])]],
-        ["doc_id", "n_a", "n_b", "n_groups", "groups", "link_a", "link_b"])
+        pa.array(packed, pa.binary())], ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
 
 
 def aligned(docs: DataFrame, ranks: str, model: str) -> DataFrame:
@@ -156,20 +181,22 @@ def aligned(docs: DataFrame, ranks: str, model: str) -> DataFrame:
     ``sentencepiece`` model. Both encode the text with a space before it, without special tokens.
 
     Returns ``doc_id``, the numbers of tokens ``n_a`` and ``n_b``, ``n_groups``, ``groups`` (ids as
-    ``a1,a2|b1;a3|b2,b3``) and the ids of all linked tokens, ``link_a`` and ``link_b``, in order. Two
-    tokens are linked if they end at the same byte. A text that is NULL or empty, or that a
-    tokenizer changes, has no tokens: zeros, an empty string and empty arrays. Each row is handled
-    by itself, repeated ids too; an empty table gives no rows. Other columns are left out.
+    ``a1,a2|b1;a3|b2,b3``) and ``links``, both ids of every two linked tokens, in order. Two tokens are
+    linked if they end at the same byte, so there are ``n_groups`` links. Their ids are little-endian
+    unsigned numbers of 16 bits, or of 32 if a vocabulary has more than 65,536 tokens. A text that is
+    NULL or empty, or that a tokenizer changes, has no tokens: zeros, an empty string and no links.
+    Each row is handled by itself, repeated ids too; an empty table gives no rows. Other columns are
+    left out.
     """
     def align(batches):
         both = vocabularies(ranks, model)
         for batch in in_slices(batches):
             texts = [f" {t}" if t else "" for t in batch["text"].to_pylist()]
             second = [s or b"" for s in both.b.encode(texts)]
-            first = both.a.encode([t if s else "" for t, s in zip(texts, second)])
             for at in range(0, len(texts), ROWS_AT_ONCE):
                 some = slice(at, at + ROWS_AT_ONCE)
-                yield _grouped(both, batch["doc_id"][some], first[some], second[some])
+                first = [both.a.encode(t) if s else b"" for t, s in zip(texts[some], second[some])]
+                yield _grouped(both, batch["doc_id"][some], first, second[some])
 
     texts = texts_of(docs)
     return texts.mapInArrow(align, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {ROWS}")
@@ -177,8 +204,10 @@ def aligned(docs: DataFrame, ranks: str, model: str) -> DataFrame:
 
 def _links(batch: pa.RecordBatch) -> np.ndarray:
     """The linked id pairs of a batch, each as one number."""
-    a, b = (batch[c].flatten().to_numpy().astype(np.int64) for c in ("link_a", "link_b"))
-    return a << 32 | b
+    packed = b"".join(batch["links"].to_pylist())
+    n = sum(batch["n_groups"].to_pylist())
+    ids = np.frombuffer(packed, f"<u{len(packed) // (2 * n)}" if n else "<u4").astype(np.int64)
+    return ids[::2] << 32 | ids[1::2]
 
 
 def pair_counts(links: DataFrame) -> DataFrame:
@@ -195,7 +224,7 @@ def pair_counts(links: DataFrame) -> DataFrame:
             times = np.bincount(which, np.concatenate([times, more]), len(pair)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pair, pa.int64()), pa.array(times, pa.int64())], ["pair", "count"])
 
-    return links.select("link_a", "link_b").mapInArrow(count, "pair long, count long").groupBy("pair").agg(
+    return links.select("n_groups", "links").mapInArrow(count, "pair long, count long").groupBy("pair").agg(
         F.sum("count").alias("count"))
 
 
@@ -216,12 +245,11 @@ def with_support(links: DataFrame) -> DataFrame:
         pair, times, best = known.value
         for b in in_slices(batches):
             at = np.searchsorted(pair, _links(b))
-            sizes = b["link_a"].value_lengths().to_numpy()
-            ends = np.append(0, np.cumsum(sizes))
+            ends = np.append(0, np.cumsum(b["n_groups"].to_numpy()))
             sums = [np.append(0, np.cumsum(x[at], dtype=np.int64)) for x in (best, times)]
             found = [pa.array(s[ends[1:]] - s[ends[:-1]], pa.int64()) for s in sums]
-            yield pa.RecordBatch.from_arrays([*b.columns[:-2], *found], [*b.schema.names[:-2], "n_best", "count_sum"])
+            yield pa.RecordBatch.from_arrays([*b.columns[:-1], *found], [*b.schema.names[:-1], "n_best", "count_sum"])
 
-    rest = links.drop("link_a", "link_b")
+    rest = links.drop("links")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
-    return links.select(*rest.columns, "link_a", "link_b").mapInArrow(look_up, f"{kinds}, n_best long, count_sum long")
+    return links.select(*rest.columns, "links").mapInArrow(look_up, f"{kinds}, n_best long, count_sum long")

@@ -59,6 +59,12 @@ class RankQueue:
             self.upper &= ~(1 << rank // SPAN)
 
 
+def merge_ranks(path: str) -> dict[bytes, int]:
+    """The merge rank, which is also the id, of every token in the file at ``path``."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 class BytePairs(dict):
     """Ids by part of a text, as little-endian unsigned 32-bit numbers, and the tokens' bytes."""
 
@@ -66,8 +72,7 @@ class BytePairs(dict):
         import regex
 
         super().__init__()
-        with open(path, "rb") as lines:
-            self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.ranks = merge_ranks(path)
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token

@@ -120,5 +120,5 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     groups = alignment.aligned(read_table(spark, folder, "documents"), vocabulary(name=ENGLISH), vocabulary(name=WORD_PIECES))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     links = staged(groups.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"),
-                                 digest.alias("groups_sha256"), "link_a", "link_b"), "token-links")
+                                 digest.alias("groups_sha256"), "links"), "token-links")
     return alignment.with_support(links)

@@ -155,6 +155,34 @@ def test_memory_of_a_batch_stays_small(spark, folder):
     assert peak < 30e6, peak
 
 
+def test_links_take_two_bytes_an_id_if_that_is_enough(folder):
+    import pyarrow as pa
+
+    both = alignment.Vocabularies(vocabulary(folder, ENGLISH), vocabulary(folder, WORD_PIECES))
+    texts = [f" {t}" for t in random_texts(20)]
+    ids = [both.a.encode(t) for t in texts], both.b.encode(texts)
+    assert both.link_id == "<u2"
+    small = alignment._grouped(both, pa.array(range(20)), *ids)
+    both.link_id = "<u4"
+    large = alignment._grouped(both, pa.array(range(20)), *ids)
+    links = sum(small["n_groups"].to_pylist())
+    assert [sum(map(len, b["links"].to_pylist())) for b in (small, large)] == [4 * links, 8 * links]
+    assert alignment._links(small).tolist() == alignment._links(large).tolist()
+    linked = [x for t in texts for x in aligned_by_hand(folder, t[1:])[3]]
+    assert alignment._links(small).tolist() == [a << 32 | b for a, b in linked]
+
+
+def test_ids_of_a_very_long_stretch_of_spaces(folder):
+    """The first tokenizer's library refuses this text, made up here, so it is encoded otherwise."""
+    text = "a" + " " * 1_200_000 + "b"
+    merges = alignment.Merges(vocabulary(folder, ENGLISH))
+    with pytest.raises(ValueError):
+        merges.encoding.encode_to_numpy(text)
+    ids = merges.encode(text)
+    assert merges.sizes[np.frombuffer(ids, "<u4")].sum() == len(text)
+    assert ids == byte_pairs.byte_pairs(merges.path).encode([text])[0]
+
+
 def test_alignment_of_no_documents(documents, folder):
     links = alignment.aligned(documents([]), vocabulary(folder, ENGLISH), vocabulary(folder, WORD_PIECES))
     assert alignment.with_support(links).collect() == []
