@@ -40,12 +40,6 @@ class RankQueue:
         self.lower[rank // SPAN] |= 1 << rank % SPAN
         self.upper |= 1 << rank // SPAN
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets[rank]
-        if not bucket:
-            self.open(rank)
-        bucket.append(position)
-
     def first(self) -> int:
         """The smallest rank that has a position."""
         span = (self.upper & -self.upper).bit_length() - 1
@@ -103,16 +97,17 @@ class BytePairs(dict):
         order = order[np.searchsorted(pairs[order], 0):]
         found, starts = np.unique(pairs[order], return_index=True)
         queue = self.queue
+        buckets, opened = queue.buckets, queue.open
         order, starts = order.tolist(), [*starts.tolist(), len(order)]
         for rank, x, y in zip(found.tolist(), starts, starts[1:]):
-            queue.open(rank)
-            queue.buckets[rank] = order[x:y]
+            opened(rank)
+            buckets[rank] = order[x:y]
 
-        ids, waiting, ranks, push = pieces.tolist(), pairs.tolist(), self.ranks.get, queue.push
+        ids, waiting, ranks = pieces.tolist(), pairs.tolist(), self.ranks.get
         after, before = list(range(1, len(data) + 1)), list(range(-1, len(data) - 1))
         while queue.upper:
             rank = queue.first()
-            bucket = queue.buckets[rank]
+            bucket = buckets[rank]
             if len(bucket) > 1:
                 bucket.sort(reverse=True)
             least = rank
@@ -127,19 +122,25 @@ class BytePairs(dict):
                 if ids[last] != GAP:
                     new = waiting[last] = ranks(data[last:end], GAP)
                     if new >= 0:
-                        push(new, last)
-                        least = min(least, new)
+                        if not buckets[new]:
+                            opened(new)
+                        buckets[new].append(last)
+                        if new < least:
+                            least = new
                 if ids[end] != GAP:
                     new = waiting[at] = ranks(data[at:after[end]], GAP)
                     if new >= 0:
-                        push(new, at)
-                        least = min(least, new)
+                        if not buckets[new]:
+                            opened(new)
+                        buckets[new].append(at)
+                        if new < least:
+                            least = new
                 else:
                     waiting[at] = GAP
             if not bucket:
                 queue.close(rank)
             # A longer token may have a smaller rank than its parts: it is then the next one.
-        pieces = np.array(ids)
+        pieces = np.fromiter(ids, np.int64, len(ids))
         packed = pieces[pieces >= 0].astype("<u4").tobytes()
         ends = (4 * np.cumsum(pieces >= 0)[gaps]).tolist()
         return [packed[a:b] for a, b in zip(ends, ends[1:])]
@@ -147,10 +148,13 @@ class BytePairs(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text."""
         split = [self.split(t) for t in texts]
-        new = list(set().union(*split) - self.keys())
+        found = set().union(*split)
+        new = [part for part in found if part not in self]
         if len(self) + len(new) > KEPT_PARTS:
+            # The parts that these texts use again are the most likely ones to come back.
+            again = {part: self[part] for part in found if part in self}
             self.clear()
-            new = list(set().union(*split))
+            self.update(again)
         whole = {part: self.ranks.get(part.encode()) for part in new}
         self.update((part, rank.to_bytes(4, "little")) for part, rank in whole.items() if rank is not None)
         rest = [part for part, rank in whole.items() if rank is None]

@@ -67,6 +67,20 @@ def test_full_table_of_parts_starts_afresh(folder, monkeypatch):
     assert [i for t in texts for i in mine.encode([t])] == want
 
 
+def test_full_table_keeps_the_parts_in_use(tmp_path, monkeypatch):
+    import base64
+
+    path = tmp_path / "ranks"
+    path.write_bytes(b"".join(base64.b64encode(bytes([b])) + b" %d\n" % b for b in range(256)))
+    mine = byte_pairs.BytePairs(str(path))
+    monkeypatch.setattr(byte_pairs, "KEPT_PARTS", 4)
+    merged, merge = [], mine.merge
+    monkeypatch.setattr(mine, "merge", lambda parts: merged.extend(parts) or merge(parts))
+    for text in ("ab cd ef", "ab gh ij", "ab gh kl"):
+        assert np.frombuffer(mine.encode([text])[0], "<u4").tolist() == list(text.encode())
+    assert sorted(merged) == [b" cd", b" ef", b" gh", b" ij", b" kl", b"ab"]
+
+
 def test_round_trip_of_documents(spark, documents, folder):
     ranks = vocabulary(folder, MANY_LANGUAGES)
     docs = documents(TEXTS, ids=[7, 7, *range(2, len(TEXTS))])
